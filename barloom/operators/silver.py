@@ -178,16 +178,16 @@ def fetch_batch_profile(fetches: DataFrame) -> DataFrame:
 # DuckDB text of the silver rules, used by the tests and as the CTE prefix of
 # the mart oracles.  ``{src}`` is the landed table.
 SILVER_SQL = """
-silver_std AS (
+{name}_std AS (
   SELECT upper(symbol) AS symbol, date, open, high, low, close,
          CASE WHEN volume = floor(volume) THEN TRY_CAST(volume AS BIGINT) END AS volume,
          _ingested_at
   FROM {src}
-), silver_dedup AS (SELECT DISTINCT * FROM silver_std),
-silver_flag AS (
-  SELECT *, count(*) OVER (PARTITION BY _ingested_at, symbol, date) AS key_rows FROM silver_dedup
-), silver_bad AS (
-  SELECT DISTINCT _ingested_at FROM silver_flag
+), {name}_dedup AS (SELECT DISTINCT * FROM {name}_std),
+{name}_flag AS (
+  SELECT *, count(*) OVER (PARTITION BY _ingested_at, symbol, date) AS key_rows FROM {name}_dedup
+), {name}_bad AS (
+  SELECT DISTINCT _ingested_at FROM {name}_flag
   WHERE symbol IS NULL OR date IS NULL OR open IS NULL OR high IS NULL OR low IS NULL
      OR close IS NULL OR volume IS NULL OR open <= 0 OR high <= 0 OR low <= 0 OR close <= 0
      OR volume < 0 OR high < low OR key_rows > 1
@@ -195,7 +195,7 @@ silver_flag AS (
   SELECT symbol, date, open, high, low, close, volume,
          CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
          CAST(day(date) AS INTEGER) AS day, _ingested_at
-  FROM silver_flag WHERE _ingested_at NOT IN (SELECT _ingested_at FROM silver_bad)
+  FROM {name}_flag WHERE _ingested_at NOT IN (SELECT _ingested_at FROM {name}_bad)
   QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY _ingested_at DESC) = 1
 )"""
 
