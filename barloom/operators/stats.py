@@ -24,8 +24,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.floor(F.col("__n") / 2) + 1
     prev = F.col("__cum") - F.col("__c")
-    covers = lambda pos: (prev < pos) & (pos <= F.col("__cum"))
     agg = ranked.groupBy(*keys).agg(
-        F.max(F.when(covers(lo), F.col("__v"))).alias("__lo"),
-        F.max(F.when(covers(hi), F.col("__v"))).alias("__hi"))
+        F.max(F.when((prev < lo) & (lo <= F.col("__cum")), F.col("__v"))).alias("__lo"),
+        F.max(F.when((prev < hi) & (hi <= F.col("__cum")), F.col("__v"))).alias("__hi"))
     return agg.select(*keys, ((F.col("__lo") + F.col("__hi")) / 2).alias(out))
