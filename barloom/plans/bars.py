@@ -123,3 +123,30 @@ def gap_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def gap_targets(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.gap_targets(gap_signals(spark, folder))
+
+
+def incremental_bar_merge(spark: SparkSession, folder: str, cutoff=None,
+                          root: str | None = None) -> DataFrame:
+    """Silver daily bars kept current by merging batches landed after ``cutoff``.
+
+    The table is first built from batches up to ``cutoff`` (by default the
+    median batch time) and later batches are merged into it in groups; the
+    result equals ``silver_daily_bars`` over all batches, plus the winning
+    row's ``_ingested_at``.
+    """
+    import uuid
+
+    from barloom.session import checkpoint_root
+    from barloom.streaming.bar_merge import incremental_silver
+
+    fetches = landed.read_bar_fetches(spark, folder)
+    if cutoff is None:
+        cutoff = (fetches.select(silver.BATCH).distinct()
+                  .agg(F.percentile_approx(F.unix_micros(silver.BATCH), 0.5).alias("m"))
+                  .select(F.timestamp_micros("m")).first()[0])
+    root = root or f"{checkpoint_root(spark)}/store/silver_merge-{uuid.uuid4().hex[:12]}"
+    return incremental_silver(fetches, root, cutoff)
+
+
+INCREMENTAL_BAR_MERGE_SQL = "WITH " + silver.silver_cte() + """
+SELECT symbol, date, open, high, low, close, volume, year, month, day, _ingested_at FROM silver"""

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 _SNAPSHOT = re.compile(r"^v=(\d+)$")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +28,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def list_snapshots(spark: SparkSession, root: str) -> list[int]:
-    fs, jpath = _hadoop_fs(spark, root)
+    fs, jpath = hadoop_fs(spark, root)
     if not fs.exists(jpath):
         return []
     out = []
