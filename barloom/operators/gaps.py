@@ -96,12 +96,16 @@ def gap_type_counts(signals: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def gap_targets(signals: DataFrame, key: str = "symbol", time: str = "date") -> DataFrame:
-    """Gap size and the price a Common gap must revisit to fill."""
+def with_gap_targets(signals: DataFrame, key: str = "symbol", time: str = "date") -> DataFrame:
+    """Append ``gap_pct`` and the price a Common gap must revisit to fill."""
     w = _w(key, time)
     prev_close = F.lag("close").over(w)
     target = (F.when(F.col("Gap_Type") == "Common Up", F.lag("high").over(w))
                .when(F.col("Gap_Type") == "Common Down", F.lag("low").over(w)))
-    return signals.select(key, time, "Gap_Type",
-                          (F.try_divide(F.col("open"), prev_close) - 1).alias("gap_pct"),
+    return signals.select("*", (F.try_divide(F.col("open"), prev_close) - 1).alias("gap_pct"),
                           target.alias("target"))
+
+
+def gap_targets(signals: DataFrame, key: str = "symbol", time: str = "date") -> DataFrame:
+    """Gap size and the price a Common gap must revisit to fill."""
+    return with_gap_targets(signals, key, time).select(key, time, "Gap_Type", "gap_pct", "target")

@@ -44,3 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one intermediate feeds several branches of a job (and where a
+    lost executor must not force recomputing a long plan).  The files go to
+    the shared folder named by ``spark.checkpoint.dir``.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
