@@ -33,7 +33,9 @@ def number_bars(bars: DataFrame, key: str = "symbol", time: str = "date") -> Dat
 
 
 def _hits(side: Column, level: Column, low: Column, high: Column) -> Column:
-    return F.when(side == "down", low <= level).otherwise(high >= level)
+    """Whether a price range meets the level: down/up touch it, above/below clear it."""
+    return (F.when(side == "down", low <= level).when(side == "up", high >= level)
+             .when(side == "above", low > level).otherwise(high < level))
 
 
 def first_hit(events: DataFrame, bars: DataFrame, key: str = "symbol", block: int = 64,
@@ -41,36 +43,42 @@ def first_hit(events: DataFrame, bars: DataFrame, key: str = "symbol", block: in
     """Append ``hit_rn`` to events ``(key, rn, side, level, ...)``.
 
     ``bars`` holds ``(key, rn, low, high)``.  ``hit_rn`` is the smallest bar
-    number greater than the event's with ``low <= level`` (side ``down``) or
-    ``high >= level`` (side ``up``); null when none or when ``level`` is null.
-    Events are identified by ``(key, rn, side)``.
+    number greater than the event's with ``low <= level`` (side ``down``),
+    ``high >= level`` (side ``up``), ``low > level`` (side ``above``) or
+    ``high < level`` (side ``below``); null when none or when ``level`` is null.
+    Events are identified by ``(key, rn, side, level)``.
     """
     b = (bars.select(F.col(key).alias("k"), F.col("rn").alias("b_rn"),
                      F.col(low).alias("b_low"), F.col(high).alias("b_high"))
              .withColumn("b_blk", F.floor(F.col("b_rn") / block)))
     summary = b.groupBy("k", "b_blk").agg(F.min("b_low").alias("s_low"),
-                                         F.max("b_high").alias("s_high"))
+                                         F.max("b_high").alias("s_high"),
+                                         F.max("b_low").alias("s_low_max"),
+                                         F.min("b_high").alias("s_high_min"))
+    # A block can hold a hit when its best bar for the side meets the level.
+    blk_low = F.when(F.col("e_side") == "above", F.col("s_low_max")).otherwise(F.col("s_low"))
+    blk_high = F.when(F.col("e_side") == "below", F.col("s_high_min")).otherwise(F.col("s_high"))
     ev = (events.select(F.col(key).alias("k"), F.col("rn").alias("e_rn"),
                         F.col("side").alias("e_side"), F.col("level").alias("e_level"))
                 .where(F.col("e_level").isNotNull())
                 .withColumn("e_blk", F.floor(F.col("e_rn") / block)))
-    ids = ["k", "e_rn", "e_side"]
+    ids = ["k", "e_rn", "e_side", "e_level"]
 
     own = (ev.join(b, (ev.k == b.k) & (b.b_blk == ev.e_blk) & (b.b_rn > ev.e_rn)
                    & _hits(ev.e_side, ev.e_level, b.b_low, b.b_high))
-             .groupBy(ev.k, ev.e_rn, ev.e_side).agg(F.min("b_rn").alias("own_hit")))
+             .groupBy(ev.k, ev.e_rn, ev.e_side, ev.e_level).agg(F.min("b_rn").alias("own_hit")))
     later_blk = (ev.join(summary, (ev.k == summary.k) & (summary.b_blk > ev.e_blk)
-                         & _hits(ev.e_side, ev.e_level, summary.s_low, summary.s_high))
+                         & _hits(ev.e_side, ev.e_level, blk_low, blk_high))
                    .groupBy(ev.k, ev.e_rn, ev.e_side, ev.e_level)
                    .agg(F.min("b_blk").alias("hit_blk")))
     later = (later_blk.join(b, (later_blk.k == b.k) & (b.b_blk == later_blk.hit_blk)
                             & _hits(later_blk.e_side, later_blk.e_level, b.b_low, b.b_high))
-               .groupBy(later_blk.k, later_blk.e_rn, later_blk.e_side)
+               .groupBy(later_blk.k, later_blk.e_rn, later_blk.e_side, later_blk.e_level)
                .agg(F.min("b_rn").alias("later_hit")))
     found = (own.join(later, ids, "full")
                 .select(*ids, F.coalesce("own_hit", "later_hit").alias("hit_rn")))
-    found = found.withColumnsRenamed({"k": key, "e_rn": "rn", "e_side": "side"})
-    return events.join(found, [key, "rn", "side"], "left")
+    found = found.withColumnsRenamed({"k": key, "e_rn": "rn", "e_side": "side", "e_level": "level"})
+    return events.join(found, [key, "rn", "side", "level"], "left")
 
 
 def next_flagged(flag: Column, key: str = "symbol") -> Column:
@@ -99,3 +107,39 @@ def accept_chain(events: DataFrame, group: list[str], exit_col: str = "exit_rn")
                       .otherwise(s))
     chosen = grouped.select(*group, F.explode(kept["kept"]).alias("rn"))
     return events.join(chosen, [*group, "rn"], "left_semi")
+
+
+def span_rows(spans: DataFrame, bars: DataFrame, lo: str, hi: str, key: str = "symbol",
+              block: int = 64) -> DataFrame:
+    """Every bar with ``lo <= rn <= hi`` of each span row, joined by (symbol, block).
+
+    Each span is exploded into the blocks it touches, so a span costs its
+    own length plus at most two partial blocks, never the symbol's history.
+    Bar columns other than the key come prefixed with ``bar_``.
+    """
+    b = bars.select(key, *[F.col(c).alias(f"bar_{c}") for c in bars.columns if c != key])
+    b = b.withColumn("__blk", F.floor(F.col("bar_rn") / block))
+    ex = spans.withColumn("__blk", F.explode(F.sequence(F.floor(F.col(lo) / block),
+                                                        F.floor(F.col(hi) / block))))
+    return (ex.join(b, [key, "__blk"])
+              .where((F.col("bar_rn") >= F.col(lo)) & (F.col("bar_rn") <= F.col(hi)))
+              .drop("__blk"))
+
+
+def range_max(spans: DataFrame, bars: DataFrame, lo: str, hi: str, value: str, out: str,
+              ids: list[str], key: str = "symbol", block: int = 64) -> DataFrame:
+    """Max of ``value`` over bars ``lo..hi`` per span: whole blocks from block maxima,
+    the two partial edge blocks bar by bar."""
+    b = bars.select(key, "rn", value).withColumn("__blk", F.floor(F.col("rn") / block))
+    summary = b.groupBy(key, "__blk").agg(F.max(value).alias("__bmax"))
+    s = spans.select(*ids, lo, hi).withColumn("__lb", F.floor(F.col(lo) / block)).withColumn(
+        "__hb", F.floor(F.col(hi) / block))
+    inner = (s.where(F.col("__hb") - F.col("__lb") >= 2)
+              .withColumn("__blk", F.explode(F.sequence(F.col("__lb") + 1, F.col("__hb") - 1)))
+              .join(summary, [key, "__blk"]).groupBy(*ids).agg(F.max("__bmax").alias("__m1")))
+    edges = (s.withColumn("__blk", F.explode(F.array_distinct(F.array("__lb", "__hb"))))
+              .join(b, [key, "__blk"])
+              .where((F.col("rn") >= F.col(lo)) & (F.col("rn") <= F.col(hi)))
+              .groupBy(*ids).agg(F.max(value).alias("__m2")))
+    both = edges.join(inner, ids, "left").select(*ids, F.greatest("__m1", "__m2").alias(out))
+    return spans.join(both, ids, "left")
