@@ -82,45 +82,54 @@ def risk_summary(sized: DataFrame, p: RiskParams = RiskParams(), key: str = "sym
 
 def trade_ledger(sized: DataFrame, p: RiskParams = RiskParams(), key: str = "symbol",
                  time: str = "date", block: int = 64) -> DataFrame:
-    """One row per taken trade of each strategy, with prices, fees and return."""
-    bars = events.number_bars(sized, key, time)
+    """One row per taken trade of each strategy, with prices, fees and return.
+
+    All strategies are stacked into one event table, so the stop search, the
+    take-profit search and the one-position fold each run once for all of them.
+    """
+    from barloom.session import materialize
+
+    nxt = [events.next_flagged(F.col(exit_flag), key).alias(f"__next_{name}")
+           for name, (_, exit_flag, _, _) in STRATEGY_RULES.items()]
+    bars = materialize(events.number_bars(sized, key, time).select("*", *nxt))
     last_rn = bars.groupBy(key).agg(F.max("rn").alias("last_rn"))
     price = bars.select(key, "rn", F.col("close").alias("low"), F.col("close").alias("high"))
-    trades = []
-    for name, (entry, exit_flag, side, stops) in STRATEGY_RULES.items():
-        ev = (bars.where(F.col(entry) & (F.col("shares") > 0))
-                  .select(key, "rn", "close", "stop_pct", "tp_pct", "shares",
-                          F.lit(name).alias("strategy")))
-        nxt = bars.select(key, "rn", events.next_flagged(F.col(exit_flag), key).alias("signal_rn"))
-        ev = ev.join(nxt, [key, "rn"], "left")
-        exit_rn = F.col("signal_rn")
-        if stops:
-            down = -1.0 if side == "long" else 1.0
-            stop_ev = ev.select(key, "rn", F.lit("down" if side == "long" else "up").alias("side"),
-                                (F.col("close") * (1 + down * F.col("stop_pct"))).alias("level"))
-            tp_ev = ev.select(key, "rn", F.lit("up" if side == "long" else "down").alias("side"),
-                              (F.col("close") * (1 - down * F.col("tp_pct"))).alias("level"))
-            s_hit = events.first_hit(stop_ev, price, key, block).select(
-                key, "rn", F.col("hit_rn").alias("stop_rn"))
-            t_hit = events.first_hit(tp_ev, price, key, block).select(
-                key, "rn", F.col("hit_rn").alias("tp_rn"))
-            ev = ev.join(s_hit, [key, "rn"], "left").join(t_hit, [key, "rn"], "left")
-            exit_rn = F.least("signal_rn", "stop_rn", "tp_rn")
-        else:
-            ev = ev.withColumn("stop_rn", F.lit(None).cast("long")).withColumn(
-                "tp_rn", F.lit(None).cast("long"))
-        ev = ev.withColumn("exit_rn", exit_rn)
-        kept = events.accept_chain(ev, [key, "strategy"], "exit_rn")
-        reason = (F.when(F.col("exit_rn").isNull(), "open")
-                  .when(F.col("exit_rn") == F.col("tp_rn"), "take_profit")
-                  .when(F.col("exit_rn") == F.col("stop_rn"), "stop")
-                  .otherwise("signal"))
-        trades.append(kept.select(key, "strategy", F.lit(side).alias("side"),
-                                  F.col("rn").alias("entry_rn"), "exit_rn", "shares",
-                                  reason.alias("exit_reason")))
-    out = trades[0]
-    for t in trades[1:]:
-        out = out.unionByName(t)
+    stacked = None
+    for name, (entry, _, side, stops) in STRATEGY_RULES.items():
+        part = (bars.where(F.col(entry) & (F.col("shares") > 0))
+                    .select(key, "rn", "close", "stop_pct", "tp_pct", "shares",
+                            F.lit(name).alias("strategy"), F.lit(side).alias("side"),
+                            F.lit(stops).alias("stops"), F.col(f"__next_{name}").alias("signal_rn")))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    long_side = F.col("side") == "long"
+    ev = (stacked
+          .withColumn("stop_side", F.when(long_side, "down").otherwise("up"))
+          .withColumn("stop_level", F.col("close") * F.when(long_side, 1 - F.col("stop_pct"))
+                      .otherwise(1 + F.col("stop_pct")))
+          .withColumn("tp_side", F.when(long_side, "up").otherwise("down"))
+          .withColumn("tp_level", F.col("close") * F.when(long_side, 1 + F.col("tp_pct"))
+                      .otherwise(1 - F.col("tp_pct"))))
+    ev = materialize(ev)
+
+    def search(side_col: str, level_col: str, out: str) -> DataFrame:
+        q = (ev.where("stops").select(key, "rn", F.col(side_col).alias("side"),
+                                       F.col(level_col).alias("level")).dropDuplicates())
+        hit = events.first_hit(q, price, key, block)
+        return hit.select(key, "rn", F.col("side").alias(side_col), F.col("level").alias(level_col),
+                          F.col("hit_rn").alias(out))
+
+    ev = (ev.join(search("stop_side", "stop_level", "stop_rn"),
+                  [key, "rn", "stop_side", "stop_level"], "left")
+            .join(search("tp_side", "tp_level", "tp_rn"), [key, "rn", "tp_side", "tp_level"], "left"))
+    ev = ev.withColumn("exit_rn", F.when(F.col("stops"), F.least("signal_rn", "stop_rn", "tp_rn"))
+                       .otherwise(F.col("signal_rn")))
+    kept = events.accept_chain(ev, [key, "strategy"], "exit_rn")
+    reason = (F.when(F.col("exit_rn").isNull(), "open")
+              .when(F.col("exit_rn") == F.col("tp_rn"), "take_profit")
+              .when(F.col("exit_rn") == F.col("stop_rn"), "stop")
+              .otherwise("signal"))
+    out = kept.select(key, "strategy", "side", F.col("rn").alias("entry_rn"), "exit_rn", "shares",
+                      reason.alias("exit_reason"))
     out = out.join(last_rn, key).withColumn(
         "close_rn", F.coalesce("exit_rn", "last_rn")).drop("last_rn")
     at_entry = bars.select(key, F.col("rn").alias("entry_rn"), F.col(time).alias("entry_date"),
