@@ -84,13 +84,22 @@ MATRIX = [(t, fam) for t in ("tier1", "tier2", "tier3")
          [(t, "cascade") for t in ("tier4", "tier5", "tier6")]
 
 
-def forecast_matrix(spark: SparkSession, folder: str, pairs=None) -> DataFrame:
-    """Forecasts of every tier and family pair, tagged for the leaderboard."""
+def forecast_matrix(spark: SparkSession, folder: str, pairs=None, parallelism: int = 6) -> DataFrame:
+    """Forecasts of every tier and family pair, tagged for the leaderboard.
+
+    Model fits happen while each pair's plan is built; pairs are built on a
+    few driver threads so their Spark jobs run side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from barloom.plans import cascade as cascade_jobs
 
-    outs = []
-    for tier, family in pairs or MATRIX:
-        split = split_frame(spark, folder, tier)
+    pairs = list(pairs or MATRIX)
+    splits_by_tier = {t: split_frame(spark, folder, t) for t in sorted({t for t, _ in pairs})}
+
+    def build(pair):
+        tier, family = pair
+        split = splits_by_tier[tier]
         regs = feat.tier_columns(tier)
         if family == "pooled":
             fc = pooled.ridge_forecast(split, regs).unionByName(
@@ -102,8 +111,11 @@ def forecast_matrix(spark: SparkSession, folder: str, pairs=None) -> DataFrame:
                   .unionByName(series_models.arima_forecast(split, regs)))
         else:
             fc = cascade_jobs.cascade_from_split(split, tier)
-        outs.append(fc.select(F.lit(tier).alias("tier"), F.lit(family).alias("family"),
-                              "unique_id", "ds", "model", "y", "yhat"))
+        return fc.select(F.lit(tier).alias("tier"), F.lit(family).alias("family"),
+                         "unique_id", "ds", "model", "y", "yhat")
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        outs = list(pool.map(build, pairs))
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)
