@@ -71,10 +71,10 @@ def bar_returns(panel: DataFrame, train_fraction: float = 0.7, key: str = "symbo
     rets = panel.select(key, time, F.coalesce(
         F.try_divide(F.col("close"), F.lag("close").over(w)) - 1, F.lit(0.0)).alias("ret"))
     cal = calendar_index(calendar(panel, time), time)
-    n = cal.agg((F.count(F.lit(1)) - 1).alias("n"))
-    cal = (cal.where(F.col("t_idx") >= 1).crossJoin(n)
-              .select(time, (F.col("t_idx") - 1).alias("i"), "n"))
-    cal = cal.select(time, (F.col("i") <= F.floor(F.lit(train_fraction) * F.col("n"))).alias("is_train"))
+    n = cal.count() - 1
+    cutoff = int(np.floor(train_fraction * n))
+    cal = cal.where(F.col("t_idx") >= 1).select(
+        time, ((F.col("t_idx") - 1) <= F.lit(cutoff)).alias("is_train"))
     return rets.join(F.broadcast(cal), time).select(key, time, "ret", "is_train")
 
 
@@ -127,12 +127,12 @@ def return_moments(rets: DataFrame, key: str = "symbol", time: str = "date",
     a = stats.select(F.col(key).alias("a"), F.col("s_idx").alias("a_idx"),
                      F.col("mean").alias("mean_a"), "n")
     b = stats.select(F.col(key).alias("b"), F.col("s_idx").alias("b_idx"), F.col("mean").alias("mean_b"))
-    ppy = periods_per_year(rets, time)
-    return (gram.join(a, "a_idx").join(b, "b_idx").crossJoin(ppy)
+    ppy = periods_per_year(rets, time).first()[0]
+    return (gram.join(a, "a_idx").join(b, "b_idx")
                 .select("a", "b", "mean_a",
                         F.try_divide(F.col("xx") - F.col("n") * F.col("mean_a") * F.col("mean_b"),
                                      F.col("n") - 1).alias("cov"),
-                        "periods_per_year"))
+                        F.lit(ppy).cast("double").alias("periods_per_year")))
 
 
 def weighted_benchmark(rets: DataFrame, weights: DataFrame | None = None, capital: float = 100000.0,
@@ -178,19 +178,17 @@ def drawdown(curve: DataFrame, time: str = "date", value: str = "value",
     return peak.withColumn("drawdown", F.col(value) / F.col("__peak") - 1).drop("__peak")
 
 
-def performance_stats(curves: DataFrame, split_time, ppy: DataFrame, capital: float = 100000.0,
+def performance_stats(curves: DataFrame, split_time, ppy: float, capital: float = 100000.0,
                       time: str = "date") -> DataFrame:
     """Final value, returns, worst drawdown and annualised Sharpe per named curve.
 
-    ``curves`` is ``(name, time, value)``; ``split_time`` is a one-row frame
-    ``(split)`` with the first test time; ``ppy`` a one-row frame
-    ``(periods_per_year)``.
+    ``curves`` is ``(name, time, value)``; ``split_time`` is the first test
+    time and ``ppy`` the number of periods per year.
     """
     w = Window.partitionBy("name").orderBy(time)
     dd = drawdown(curves, time, "value", ["name"])
-    steps = dd.withColumn("step", F.col("value") / F.lag("value").over(w) - 1).crossJoin(
-        F.broadcast(split_time))
-    test = steps.where(F.col(time) >= F.col("split"))
+    steps = dd.withColumn("step", F.col("value") / F.lag("value").over(w) - 1)
+    test = steps.where(F.col(time) >= F.lit(split_time))
     test_steps = test.withColumn("tstep", F.when(
         F.lag(time).over(w).isNotNull(), F.col("step")))
     overall = steps.groupBy("name").agg(
@@ -201,8 +199,8 @@ def performance_stats(curves: DataFrame, split_time, ppy: DataFrame, capital: fl
         F.max_by("value", time).alias("t_last"), F.min_by("value", time).alias("t_first"),
         F.count(F.lit(1)).alias("t_n"),
         F.avg("tstep").alias("tm"), F.stddev_samp("tstep").alias("ts"))
-    root = F.sqrt(F.col("periods_per_year"))
-    return (overall.join(tail, "name", "left").crossJoin(F.broadcast(ppy))
+    root = F.sqrt(F.lit(float(ppy)))
+    return (overall.join(tail, "name", "left")
                    .select("name", "final_value",
                            (F.col("final_value") / capital - 1).alias("total_return"),
                            "max_drawdown",
@@ -259,7 +257,7 @@ def portfolio_frontier(spark, moments: DataFrame, trials: int = 20000, seed: int
     idx = moments.select(F.col("a").alias("symbol")).distinct().withColumn(
         "s_idx", F.row_number().over(Window.orderBy("symbol")) - 1)
     n_sym = idx.count()
-    ppy = moments.select("periods_per_year").limit(1)
+    ppy = moments.select("periods_per_year").first()[0]
     if n_sym <= max_broadcast_symbols:
         pairs = (moments.join(idx.withColumnsRenamed({"symbol": "a", "s_idx": "i"}), "a")
                         .join(idx.withColumnsRenamed({"symbol": "b", "s_idx": "j"}), "b")
@@ -285,11 +283,9 @@ def portfolio_frontier(spark, moments: DataFrame, trials: int = 20000, seed: int
         scored = spark.range(trials).mapInPandas(score, FRONTIER_SCHEMA)
     else:
         scored = _frontier_by_joins(spark, moments, idx, trials, seed, risk_free, n_sym)
-    return (scored.crossJoin(ppy)
-                  .withColumn("annualized_return", F.col("bar_return") * F.col("periods_per_year"))
+    return (scored.withColumn("annualized_return", F.col("bar_return") * F.lit(ppy))
                   .withColumn("annualized_volatility",
-                              F.col("bar_volatility") * F.sqrt("periods_per_year"))
-                  .drop("periods_per_year"))
+                              F.col("bar_volatility") * F.sqrt(F.lit(ppy))))
 
 
 def _frontier_by_joins(spark, moments, idx, trials, seed, risk_free, n_sym):

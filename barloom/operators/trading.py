@@ -181,9 +181,9 @@ def equity_curve(ledger: DataFrame, bars: DataFrame, p: RiskParams = RiskParams(
     tw = Window.partitionBy("strategy", key, "entry_rn").orderBy("rn")
     delta = marked.withColumn("delta", F.col("mark") - F.coalesce(F.lag("mark").over(tw), F.lit(0.0)))
     per_time = delta.groupBy("strategy", time).agg(F.sum("delta").alias("delta"))
-    cal = bars.select(time).distinct()
-    names = ledger.select("strategy").distinct()
-    grid = names.crossJoin(cal).join(per_time, ["strategy", time], "left")
+    names = F.array(*[F.lit(n) for n in STRATEGY_RULES])
+    grid = (bars.select(time).distinct().select(time, F.explode(names).alias("strategy"))
+                .join(per_time, ["strategy", time], "left"))
     w = Window.partitionBy("strategy").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     return grid.select("strategy", time, (F.lit(p.capital) + F.sum(
         F.coalesce("delta", F.lit(0.0))).over(w)).alias("value"))

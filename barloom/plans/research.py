@@ -80,11 +80,12 @@ def drawdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def performance_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of the benchmark curve, overall and from the training cutoff on."""
-    rets = bar_returns(spark, folder)
+    rets = materialize(bar_returns(spark, folder))
     curve = portfolio.weighted_benchmark(rets).select(
         F.lit("weighted_benchmark").alias("name"), "date", "value")
-    split = rets.where(~F.col("is_train")).agg(F.min("date").alias("split"))
-    return portfolio.performance_stats(curve, split, portfolio.periods_per_year(rets))
+    split = rets.where(~F.col("is_train")).agg(F.min("date")).first()[0]
+    ppy = portfolio.periods_per_year(rets).first()[0]
+    return portfolio.performance_stats(curve, split, ppy)
 
 
 def monthly_returns(spark: SparkSession, folder: str) -> DataFrame:

@@ -179,9 +179,7 @@ def test_performance_stats_on_made_up_curve(spark):
     values = [100000.0, 110000.0, 99000.0, 108900.0]
     curve = spark.createDataFrame([("x", d, v) for d, v in zip(days, values)],
                                   "name string, date timestamp_ntz, value double")
-    split = spark.createDataFrame([(days[2],)], "split timestamp_ntz")
-    ppy = spark.createDataFrame([(252.0,)], "periods_per_year double")
-    got = portfolio.performance_stats(curve, split, ppy).collect()[0]
+    got = portfolio.performance_stats(curve, days[2], 252.0).collect()[0]
     steps = pd.Series(values).pct_change().dropna()
     assert got.final_value == pytest.approx(108900.0)
     assert got.total_return == pytest.approx(0.089)
