@@ -104,11 +104,15 @@ def portfolio_frontier(spark: SparkSession, folder: str, trials: int = 20000, se
     return frontier.orderBy(F.col("sharpe").desc_nulls_last(), "trial").limit(top)
 
 
-def _sized(spark: SparkSession, folder: str) -> DataFrame:
+def _sized_and_weights(spark: SparkSession, folder: str):
     moments, frontier = _frontier(spark, folder)
-    weights = portfolio.best_weights(spark, moments, frontier)
+    weights = materialize(portfolio.best_weights(spark, moments, frontier))
     signals = strategies.trade_signals(signal_frame(spark, folder))
-    return materialize(trading.position_sizes(signals, weights))
+    return materialize(trading.position_sizes(signals, weights)), weights
+
+
+def _sized(spark: SparkSession, folder: str) -> DataFrame:
+    return _sized_and_weights(spark, folder)[0]
 
 
 def atr_position_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +136,21 @@ def feature_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataF
     """Equal-width histograms of the seven indicators."""
     feats = bar_jobs.indicator_features(spark, folder)
     return stats.equal_width_histogram(feats, indicators.INDICATORS, bins)
+
+
+def strategy_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Performance of every strategy's equity curve and of the optimised-weight benchmark.
+
+    Each curve gets its final value, total return, worst drawdown and
+    annualised Sharpe, overall and from the training cutoff on; the benchmark
+    compounds the panel returns with the best frontier weights.
+    """
+    sized, weights = _sized_and_weights(spark, folder)
+    curves = trading.equity_curve(trading.trade_ledger(sized), sized).select(
+        F.col("strategy").alias("name"), "date", "value")
+    rets = materialize(bar_returns(spark, folder))
+    bench = portfolio.weighted_benchmark(rets, weights).select(
+        F.lit("optimized_benchmark").alias("name"), "date", "value")
+    split = rets.where(~F.col("is_train")).agg(F.min("date")).first()[0]
+    ppy = portfolio.periods_per_year(rets).first()[0]
+    return portfolio.performance_stats(curves.unionByName(bench), split, ppy)
