@@ -27,7 +27,7 @@ PRICES = ["open", "high", "low", "close"]
 VALUES = PRICES + ["volume"]
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume"]
 
-# Rule names of the silver contract, in report order.
+# Rule names of the silver bar rules, in report order.
 RULES = (
     ["not_null_" + c for c in BAR_COLUMNS]
     + ["positive_" + c for c in PRICES]

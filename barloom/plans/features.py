@@ -9,7 +9,6 @@ from barloom.operators import features as feat
 from barloom.operators import fills, splits
 from barloom.operators.silver import silver_cte
 from barloom.plans.bars import default_as_of, silver_daily, silver_weekly
-from barloom.sources import landed
 
 
 def previous_bar(spark: SparkSession, folder: str) -> DataFrame:
