@@ -10,7 +10,8 @@ Plan shape: one shuffle groups rows by ``(batch, symbol, date)`` and keeps the
 set of distinct row values there (exact repeats collapse, key conflicts show
 as sets of two or more); a per-batch aggregate of failure flags is small
 (one row per batch) and is joined back (adaptive execution broadcasts it when
-it is small); a second shuffle by ``(symbol, date)`` keeps the latest
+it is small).  Both read the same grouped pass, so the landed table is
+scanned and shuffled once (the second reader is a reused exchange).  A second shuffle by ``(symbol, date)`` keeps the latest
 accepted row with ``max_by``, which aggregates partially before the shuffle.
 No step groups by symbol alone, so a symbol holding a large share of all rows
 does not land in one task.
@@ -37,7 +38,9 @@ RULES = (
 
 def standardize_bars(fetches: DataFrame) -> DataFrame:
     """Keep the bar columns: upper-cased symbol (no trim), typed prices, whole volume."""
-    return fetches.select(
+    # Batch times are never null; saying so keeps the batch check and the kept
+    # rows on one identical grouped pass.
+    return fetches.where(F.col(BATCH).isNotNull()).select(
         F.upper(F.col("symbol")).alias("symbol"),
         F.col("date"),
         *[F.col(c).cast("double").alias(c) for c in PRICES],
@@ -118,8 +121,11 @@ def validation_report(std: DataFrame) -> DataFrame:
 def accepted_rows(std: DataFrame) -> DataFrame:
     """Distinct rows of accepted batches, with their batch time."""
     grouped = group_batch_keys(std)
-    rejected = batch_status(grouped).where("rejected").select(BATCH)
-    ok = grouped.join(rejected, BATCH, "left_anti")
+    # A left join on the per-batch status (rather than an anti join, which the
+    # optimizer would push below the grouping) keeps one grouped pass that both
+    # the status and the kept rows read from.
+    status = batch_status(grouped).select(BATCH, "rejected")
+    ok = grouped.join(status, BATCH, "left").where(~F.coalesce(F.col("rejected"), F.lit(False)))
     return ok.select(BATCH, *KEY, F.col("variants")[0].alias("v")).select(
         BATCH, *KEY, *[F.col("v")[c].alias(c) for c in VALUES])
 
