@@ -143,8 +143,8 @@ def weighted_benchmark(rets: DataFrame, weights: DataFrame | None = None, capita
     Returns ``(time, r, value)``.
     """
     if weights is None:
-        weights = rets.select(key).distinct().withColumn(
-            "weight", 1.0 / F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))))
+        symbols = rets.select(key).distinct()
+        weights = symbols.withColumn("weight", F.lit(1.0 / max(symbols.count(), 1)))
     per_time = (rets.join(F.broadcast(weights), key)
                     .groupBy(time).agg(F.sum(F.col("weight") * F.col("ret")).alias("r")))
     growth = running(per_time, time, (1 + F.col("r")), "product", "g")

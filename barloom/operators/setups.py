@@ -266,11 +266,12 @@ def liquidity_position_size(setups: DataFrame, bars: DataFrame, capital: float =
     """
     notional = clean_bars(bars).groupBy("symbol").agg(
         F.avg(F.col("close") * F.col("volume")).alias("mean_notional"))
-    all_w = Window.partitionBy(F.lit(1))
-    total = F.sum("mean_notional").over(all_w)
-    n = F.count(F.lit(1)).over(all_w)
-    weights = notional.select("symbol", F.when(total > 0, F.col("mean_notional") / total)
-                              .otherwise(1.0 / n).alias("weight"))
+    notional = notional.cache()
+    total, n = notional.agg(F.sum("mean_notional"), F.count(F.lit(1))).first()
+    if total is not None and total > 0:
+        weights = notional.select("symbol", (F.col("mean_notional") / F.lit(total)).alias("weight"))
+    else:
+        weights = notional.select("symbol", F.lit(1.0 / max(n, 1)).alias("weight"))
     s = setups.join(F.broadcast(weights), "symbol", "left")
     dist = F.greatest(F.col("entry_price") - F.col("stop_level"), F.col("entry_price") * min_stop_share)
     by_risk = F.floor(F.try_divide(F.lit(capital * risk_fraction) * F.col("weight"), dist))
