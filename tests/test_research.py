@@ -226,3 +226,16 @@ def test_trade_ledger_has_no_overlaps_and_equity_adds_up(spark, sf001):
     for strat, v in last.items():
         extra = opened[opened["strategy"] == strat]["pnl"].sum()
         assert v == pytest.approx(100000.0 + closed.get(strat, 0.0) + extra, rel=1e-9)
+
+
+def test_strategy_performance_ends_on_the_equity_curves(spark, sf0001):
+    got = research.strategy_performance(spark, sf0001).toPandas().set_index("name")
+    sized = research._sized(spark, sf0001)
+    from barloom.operators import trading
+    eq = trading.equity_curve(trading.trade_ledger(sized), sized).toPandas()
+    last = eq.sort_values("date").groupby("strategy")["value"].last()
+    assert "optimized_benchmark" in got.index
+    for strat, v in last.items():
+        assert got.loc[strat, "final_value"] == pytest.approx(v, rel=1e-12)
+        assert got.loc[strat, "total_return"] == pytest.approx(v / 100000.0 - 1, rel=1e-9, abs=1e-12)
+        assert got.loc[strat, "max_drawdown"] <= 1e-12
