@@ -17,8 +17,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ ORDER = 5
 START, STOP = "\x02", "\x03"
 DISCOUNT = 0.75
 #: Labelled documents of each class that the models and the calibration are fitted on, at most.
-FITTED_DOCUMENTS = 10_000
+FITTED_DOCUMENTS = 5_000
 #: Words of a passage, and the evidence of one word at most, in natural logarithms.
 PASSAGE, STRONGEST = 12, 12.0
 CACHED_WORDS = 500_000
@@ -181,6 +179,20 @@ def fitted_sample(labelled: DataFrame, most: int = FITTED_DOCUMENTS) -> DataFram
         .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= most).drop("n")
 
 
+def calibrate(features: np.ndarray, toxic: np.ndarray) -> list[float]:
+    """Intercept and weights of a logistic regression, by Newton's method.
+
+    The few numbers of each sampled document come to the driver for this.
+    """
+    x = np.column_stack([np.ones(len(features)), features])
+    weights, ridge = np.zeros(x.shape[1]), np.diag([1e-6] + [0.1] * features.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (toxic - p) - ridge @ weights
+        weights = weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
+    return weights.tolist()
+
+
 def learn_scorer(docs: DataFrame, labelled: DataFrame) -> Callable[[Column], Column]:
     """A column function from a text to its score, from 0 to 1: how likely is it toxic?
 
@@ -196,13 +208,13 @@ def learn_scorer(docs: DataFrame, labelled: DataFrame) -> Callable[[Column], Col
     if any(x.select("toxic").distinct().count() < 2 for x in (counts, tried)):
         return lambda text: F.lit(0.0)
     features = features_by(counts)
-    fitted = LogisticRegression(labelCol="toxic", regParam=0.001).fit(materialize(
-        tried.select("toxic", array_to_vector(features(F.col("text"))).alias("features"))))
-    weights = F.array(*[F.lit(float(w)) for w in fitted.coefficients])
+    points = tried.select("toxic", features(F.col("text")).alias("features")).toPandas()
+    start, *rest = calibrate(np.stack(points["features"]), points["toxic"].to_numpy())
+    weights = F.array(*[F.lit(w) for w in rest])
 
     def score(text: Column) -> Column:
         terms = F.zip_with(features(text), weights, lambda x, w: x * w)
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(float(fitted.intercept)), lambda a, x: a + x)))
+        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(start), lambda a, x: a + x)))
 
     return score
 
