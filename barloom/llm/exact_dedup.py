@@ -23,11 +23,14 @@ from barloom.session import checkpoint_root, materialize
 LARGE_GROUPS = 1000
 
 
-def open_index(spark: SparkSession, location: str, buckets: int = 32) -> str:
+def open_index(spark: SparkSession, location: str, buckets: int | None = None) -> str:
     """The name of the index table at ``location``, made if there is none.
 
-    ``buckets`` has to be the number the index was made with.
+    ``buckets`` has to be the number the index was made with. It defaults to the number of
+    shuffle partitions, for then a batch's groups are dealt out as the index is and every
+    task appends one file.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"digest_index_{md5(location.encode()).hexdigest()}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT, "
               f"group_size BIGINT) USING parquet CLUSTERED BY (digest) SORTED BY (digest) "
@@ -52,9 +55,7 @@ def append_new(digests: DataFrame, index: str) -> None:
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"),
                                            F.count("*").alias("group_size"))
     known = spark.table(index).select("digest").hint("merge")
-    new = groups.join(known, "digest", "left_anti")
-    buckets = spark.sql(f"DESCRIBE EXTENDED {index}").filter("col_name = 'Num Buckets'")
-    new.repartition(int(buckets.first()["data_type"]), "digest").write.insertInto(index)
+    groups.join(known, "digest", "left_anti").write.insertInto(index)
 
 
 def find_duplicates(docs: DataFrame, index: str) -> DataFrame:
