@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,6 +175,19 @@ def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
     return map_rows(docs, "doc_id long, ids binary", ["doc_id", "text"], make)
 
 
+def encode_rows(docs: DataFrame, rank_path: str) -> DataFrame:
+    """All columns of ``docs`` and ``token_ids``, packed like ``ids``; replaces a column so named."""
+    ranks = shared_file(docs.sparkSession, rank_path)
+
+    @F.pandas_udf("binary")
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = encoder(ranks.value)
+        for texts in batches:
+            yield pd.Series([encode(text or "") for text in texts], dtype=object)
+
+    return docs.withColumn("token_ids", ids("text"))
+
+
 def decode_texts(encoded: DataFrame, rank_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded``: the bytes that the packed ids stand for."""
     ranks = shared_file(encoded.sparkSession, rank_path)
