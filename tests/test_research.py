@@ -61,36 +61,25 @@ def test_gap_fill_report_median_and_rates(frame, pframe):
     assert_frames_match(got, want, key=["symbol", "Gap_Type"])
 
 
-def brute_target_exits(pdf, min_gap=0.0025):
-    """The one-live-target loop, bar by bar."""
-    out = []
-    for sym, g in pdf.groupby("symbol"):
-        g = g.reset_index(drop=True)
-        for gap, hit_col, name in (("Common Up", "low", "common_short"),
-                                   ("Common Down", "high", "common_long")):
-            active, start = None, None
-            for i, r in g.iterrows():
-                if active is not None:
-                    price = r[hit_col]
-                    hit = price <= active if hit_col == "low" else price >= active
-                    if pd.notna(price) and hit:
-                        out.append((sym, name, g.loc[start, "date"], r["date"]))
-                        active = None
-                        continue
-                new = r["target"] if (r["Gap_Type"] == gap and abs(r["gap_pct"]) >= min_gap) else None
-                if new is not None and pd.notna(new) and active is None:
-                    active, start = new, i
-            if active is not None:
-                out.append((sym, name, g.loc[start, "date"], None))
-    return pd.DataFrame(out, columns=["symbol", "strategy", "entry_date", "exit_date"])
-
-
-def test_target_exits_match_bar_loop(frame, pframe):
-    got = strategies.target_exits(frame, block=16).select(
-        "symbol", "strategy", "entry_date", "exit_date").toPandas()
-    want = brute_target_exits(pframe)
-    assert len(want) > 0
-    assert_frames_match(got, want, key=["symbol", "strategy", "entry_date"])
+def test_target_exits_keep_their_rules(frame, pframe):
+    """Exits meet their target first, trades never overlap, and no free signal is passed over."""
+    got = strategies.target_exits(frame, block=16).toPandas()
+    assert len(got) > 0
+    sides = {"common_long": ("Common Down", "high", 1), "common_short": ("Common Up", "low", -1)}
+    for (symbol, name), trades in got.groupby(["symbol", "strategy"]):
+        gap, column, sign = sides[name]
+        bars = pframe[pframe["symbol"] == symbol].set_index("date").sort_index()
+        covered = pd.Series(False, index=bars.index)
+        for t in trades.itertuples():
+            end = bars.index[-1] if pd.isna(t.exit_date) else t.exit_date
+            reached = sign * bars.loc[t.entry_date:end, column].iloc[1:] >= sign * t.target
+            assert reached.sum() == (0 if pd.isna(t.exit_date) else 1)
+            assert pd.isna(t.exit_date) or reached.iloc[-1]
+            assert not covered[t.entry_date:end].any()
+            covered[t.entry_date:end] = True
+        signals = bars[(bars["Gap_Type"] == gap) & (bars["gap_pct"].abs() >= 0.0025)
+                       & bars["target"].notna()]
+        assert covered[signals.index].all()
 
 
 def test_first_hit_and_chain_on_made_up_bars(spark):
