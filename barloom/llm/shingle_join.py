@@ -2,10 +2,12 @@
 
 Two similar sets share a shingle among the rarest quarter of each, so only those go into
 the index. An index list is ordered by set size and cut where sizes are too far apart for
-any link across the cut. The first set of a list is compared with the others, which gives
+any link across the cut. One set of a list leads: it is compared with the others, which gives
 the exact overlaps with it. Most of what the others could be linked with follows from
-these: sets linked with the first are in one component already, and for the rest the known
-overlaps bound the unknown ones. Only pairs that this leaves open are compared themselves.
+these: sets linked with the leader are in one component already, and for the rest the known
+overlaps bound the unknown ones. A second bound comes from signatures, which hold for every
+slot whether an odd number of the set's shingles fall on it: each slot that differs is a
+shingle that the sets don't share. Only pairs that this leaves open are compared themselves.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ PERCENT = 75
 COUNTERS = 1 << 19
 #: Documents whose index entries share a bucket, and sets compared with one other in a group.
 BUCKET_DOCUMENTS, GROUP_SETS = 5000, 1000
+#: Slots of a signature, 64 to a number.
+SLOTS = 512
 POSTING = np.dtype([("shingle", "<u8"), ("set", "<i8"), ("size", "<u4")])
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                               0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -52,6 +56,12 @@ def set_id(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
 
+def signature(shingles: np.ndarray) -> list[int]:
+    """For each slot, whether an odd number of shingles fall on it."""
+    falls = np.bincount((shingles >> np.uint64(20)).astype("i8") % SLOTS, minlength=SLOTS)
+    return np.packbits((falls & 1).astype("u1")).view("i8").tolist()
+
+
 def count_shingles(docs: DataFrame) -> np.ndarray:
     """How often shingles fall on each counter, over all documents; a table of fixed size."""
     parts = 16
@@ -118,7 +128,8 @@ def index_lists(docs: DataFrame, buckets: int) -> DataFrame:
             name = xxhash.xxh3_64_intdigest(members.tobytes()) - (1 << 63)
             if name not in seen:  # near copies share many shingles and so have equal lists
                 seen.add(name)
-                out.append((np.full(end - start, name), np.full(end - start, members.min()), members,
+                first = members[name % len(members)]  # another one in each list, so that all are reached
+                out.append((np.full(end - start, name), np.full(end - start, first), members,
                             entries["size"][start:end].astype("i8")))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, "i8")] * 4
         return pa.table(dict(zip(("list", "leader", "member", "size"), columns)))
@@ -156,7 +167,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         overlaps, "a long, b long, common long, linked boolean")
 
 
-def open_pairs(lists: DataFrame, led: DataFrame, components: DataFrame) -> DataFrame:
+def open_pairs(lists: DataFrame, led: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of a list that are in different components and may yet be linked."""
     known = led.select(F.col("a").alias("leader"), F.col("b").alias("member"), "common")
     labels = components.select(F.col("id").alias("member"), "component")
@@ -164,13 +175,18 @@ def open_pairs(lists: DataFrame, led: DataFrame, components: DataFrame) -> DataF
     rows = lists.join(known, ["leader", "member"], "left").join(labels, "member", "left").select(
         "list", "leader", "member", "size", own.alias("component"),
         F.coalesce("common", "size").alias("common"))  # only the leader itself has no row
+    rows = rows.join(sets.select(F.col("set").alias("member"), "signature"), "member")
     heads = rows.filter("member = leader").select("list", F.col("component").alias("head"))
     outside = rows.join(heads, "list").filter("component != head").drop("head")
     x, y = outside.alias("x"), rows.alias("y")
     most = F.least(F.expr("x.common + y.size - y.common"), F.expr("y.common + x.size - x.common"))
+    unshared = sum(F.bit_count(F.col("x.signature")[i].bitwiseXOR(F.col("y.signature")[i]))
+                   for i in range(SLOTS // 64))
     return x.join(y, F.expr("x.list = y.list AND x.component != y.component AND y.member != y.leader")
                   & ((100 + PERCENT) * F.least(most, F.expr("x.size"), F.expr("y.size"))
-                     >= PERCENT * F.expr("x.size + y.size"))) \
+                     >= PERCENT * F.expr("x.size + y.size"))
+                  & ((100 + PERCENT) * (F.expr("x.size + y.size") - unshared)
+                     >= 2 * PERCENT * F.expr("x.size + y.size"))) \
         .select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b"))
 
 
@@ -197,7 +213,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     led = materialize(compare(lists.filter("leader != member").select(
         F.col("leader").alias("a"), F.col("member").alias("b")), sets))
     links = led.filter("linked").select("a", "b")
-    more = compare(open_pairs(lists, led, connected_components(links)), sets).filter("linked")
+    more = compare(open_pairs(lists, led, connected_components(links), sets), sets) \
+        .filter("linked")
     reached = connected_components(links.union(more.select("a", "b")))
 
     labels = classes.join(reached, F.col("set") == F.col("id"), "left").select(
@@ -208,14 +225,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def held_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set`` and its ``shingles``, read again from one document that has it."""
+    """``set``, its ``shingles`` and their ``signature``, read again from one document that has it."""
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")
 
     def row(name, text):
         shingles = shingle_set(text)
-        return (name, shingles.tobytes()) if set_id(shingles) == name else (None, None)
+        return (name, shingles.tobytes(), signature(shingles)) if set_id(shingles) == name else (None,) * 3
 
-    return map_rows(texts, "set long, shingles binary", ["set", "text"], lambda: row) \
+    return map_rows(texts, "set long, shingles binary, signature array<long>", ["set", "text"], lambda: row) \
         .filter("set IS NOT NULL")
 
 
