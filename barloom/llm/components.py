@@ -2,21 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.session import materialize
 
+#: Links that one task joins up by itself before ids are labelled over all links.
+TASK_LINKS = 200_000
+
+
+def joined_up(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same ids: each task ties its own groups to their smallest id."""
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while above.setdefault(x, x) != x:
+                above[x] = x = above[above[x]]
+            return x
+
+        for batch in batches:
+            for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+                a, b = top(a), top(b)
+                above[max(a, b)] = min(a, b)
+        ids = list(above)
+        yield pa.RecordBatch.from_pydict({"a": pa.array([top(x) for x in ids], pa.int64()),
+                                          "b": pa.array(ids, pa.int64())})
+
+    return links.select("a", "b").coalesce(-(-links.count() // TASK_LINKS) or 1) \
+        .mapInArrow(tie, "a long, b long")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, for the ids in ``links`` (``a``, ``b``).
 
-    Every round takes the smallest label among neighbours, then the label of that label,
-    so the number of rounds grows with the logarithm of the longest chain.
+    ``links`` are read twice and should be stored. Every round takes the smallest label among
+    neighbours, then the label of that label, so the number of rounds grows with the logarithm
+    of the longest chain.
     """
-    edges = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = materialize(edges.groupBy(F.col("a").alias("id")).agg(
-        F.least(F.min("b"), F.first("a")).alias("component")))
+    tied = materialize(joined_up(links))
+    edges = materialize(tied.union(tied.select("b", "a")).distinct())
+    labels = materialize(edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")))
     while True:
         near = edges.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(
             F.min("component").alias("near"))

@@ -176,13 +176,17 @@ def open_pairs(lists: DataFrame, led: DataFrame, components: DataFrame, sets: Da
         "list", "leader", "member", "size", own.alias("component"),
         F.coalesce("common", "size").alias("common"))  # only the leader itself has no row
     rows = rows.join(sets.select(F.col("set").alias("member"), "signature"), "member")
-    heads = rows.filter("member = leader").select("list", F.col("component").alias("head"))
-    outside = rows.join(heads, "list").filter("component != head").drop("head")
+    # Of two components at least one is not the list's largest, so one side of a pair is outside it.
+    largest = rows.groupBy("list", "component").agg(F.count("*").alias("n")).groupBy("list").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"))
+    rows = rows.filter("member != leader").join(largest, "list")  # overlaps with the leader are known
+    outside = rows.filter("component != largest")
     x, y = outside.alias("x"), rows.alias("y")
     most = F.least(F.expr("x.common + y.size - y.common"), F.expr("y.common + x.size - x.common"))
     unshared = sum(F.bit_count(F.col("x.signature")[i].bitwiseXOR(F.col("y.signature")[i]))
                    for i in range(SLOTS // 64))
-    return x.join(y, F.expr("x.list = y.list AND x.component != y.component AND y.member != y.leader")
+    return x.join(y, F.expr("x.list = y.list AND x.component != y.component")
+                  & F.expr("y.component = y.largest OR x.member < y.member")
                   & ((100 + PERCENT) * F.least(most, F.expr("x.size"), F.expr("y.size"))
                      >= PERCENT * F.expr("x.size + y.size"))
                   & ((100 + PERCENT) * (F.expr("x.size + y.size") - unshared)
@@ -212,10 +216,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = materialize(held_sets(docs, wanted))
     led = materialize(compare(lists.filter("leader != member").select(
         F.col("leader").alias("a"), F.col("member").alias("b")), sets))
-    links = led.filter("linked").select("a", "b")
-    more = compare(open_pairs(lists, led, connected_components(links), sets), sets) \
-        .filter("linked")
-    reached = connected_components(links.union(more.select("a", "b")))
+    groups = connected_components(led.filter("linked"))
+    more = materialize(compare(open_pairs(lists, led, groups, sets), sets)).filter("linked")
+    reached = connected_components(more.select("a", "b").union(groups.select("id", "component")))
 
     labels = classes.join(reached, F.col("set") == F.col("id"), "left").select(
         "set", "doc_id", F.coalesce("component", "set").alias("component"))
