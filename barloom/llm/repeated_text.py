@@ -7,11 +7,16 @@ Different pieces of one anchor may still share a part that is long enough. They
 one text, whose Burrows-Wheeler order is worked out, and the common prefixes of neighbours
 in it are derived by increasing length, from those of the strings one byte shorter, until
 the minimum length is reached. What is equal then is a repeated string.
+
+An anchor that stands in very many different pieces, such as a short common phrase, would
+make that text too long for one task. Its pieces are cut into all their strings of the
+minimum length, which then meet by themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +28,12 @@ from barloom.llm.texts import map_batches, map_rows, read_documents
 from barloom.session import materialize
 
 LENGTH, ANCHOR = 100, 32
-#: Bytes of a text that are searched for anchors at once, and pieces that share a bucket.
-STRETCH, BUCKET_PIECES = 1 << 22, 50_000
+#: Bytes of a text that are searched for anchors at once.
+STRETCH = 1 << 18
+#: Pieces that share a bucket, and pieces of one anchor from which on they are cut into strings.
+BUCKET_PIECES, MANY_PIECES = 2_000, 2_000
+#: What is known of pieces: ``copy`` if an equal one stands earlier.
+FOUND = "anchor long, piece long, doc_id long, start int, end int, copy boolean"
 BYTES = np.random.default_rng(20).integers(1 << 63, size=256, dtype="u8") * np.uint64(2) + np.uint64(1)
 
 
@@ -54,17 +63,21 @@ def anchors(data: bytes) -> Iterator[tuple[int, int, int]]:
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Where suffixes start, sorted by at least their first LENGTH bytes."""
-    rank, width = text.astype("i8"), 1
+    packed = text.astype("i8")
+    padded, width = np.append(packed, np.zeros(7, "i8")), 7
+    for i in range(1, width):
+        packed = packed * 512 + padded[i:i + len(text)]
+    key = packed
     while True:
-        after = np.zeros_like(rank)
-        after[:-width] = rank[width:] + 1
-        key = rank * (len(text) + 300) + after
         order = np.argsort(key, kind="stable")
-        width *= 2
         if width >= LENGTH:
             return order
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.append(False, key[order][1:] != key[order][:-1]))
+        rank = np.empty_like(order)
+        rank[order] = np.cumsum(np.append(True, key[order][1:] != key[order][:-1]))
+        after = np.zeros_like(rank)
+        after[:-width] = rank[width:]
+        key = rank * (len(text) + 1) + after
+        width *= 2
 
 
 def repeated_classes(text: np.ndarray) -> np.ndarray:
@@ -107,39 +120,74 @@ def shared_parts(ids: list[int], starts: list[int], pieces: list[bytes]
             yield int(run[0, 0]), int(run[0, 1]), int(run[-1, 1]) + LENGTH
 
 
+def first_of_batch(rows: list[tuple[int, int, int, int, int]]) -> Iterator[tuple]:
+    """Rows of FOUND: the first of equal pieces, and joined spans of the others.
+
+    Most copies are settled here, before any shuffle, so that a passage in a large share of
+    all documents sends few rows to the task that holds its anchor.
+    """
+    if not rows:
+        return
+    anchor, piece, doc, start, end = np.array(rows, "i8").T
+    order = np.lexsort((start, doc, piece, anchor))
+    anchor, piece, doc, start, end = (c[order] for c in (anchor, piece, doc, start, end))
+    new = np.append(True, (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1]))
+    yield from zip(*(c[new].tolist() for c in (anchor, piece, doc, start, end)), repeat(False))
+    head = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = (doc != doc[head]) | (start != start[head])  # not the same row of a repeated document
+    doc, start, end = doc[later], start[later], end[later]
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    if len(doc):
+        begins = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]))
+        ends = np.append(begins[1:], True)
+        yield from zip(repeat(0), repeat(0), doc[begins].tolist(), start[begins].tolist(),
+                       end[ends].tolist(), repeat(True))
+
+
+def marked_copies(found: DataFrame) -> DataFrame:
+    """Rows of FOUND that are copies or share their anchor with other pieces (then ``pieces`` > 1)."""
+    # Settled copies need no company and are spread by document.
+    anchor = Window.partitionBy("anchor", F.when(F.col("copy"), F.col("doc_id")))
+    order = anchor.orderBy("piece", "doc_id", "start")
+    place = F.struct("doc_id", "start")
+    marked = found.select(
+        "*", F.lag("piece").over(order).alias("above"), F.lag(place).over(order).alias("place"),
+        F.when(F.min("piece").over(anchor) == F.max("piece").over(anchor), 1)
+        .otherwise(F.count("*").over(anchor)).alias("pieces"))
+    again = F.coalesce(F.col("above") == F.col("piece"), F.lit(False))
+    return marked.filter(F.col("copy") | ~again | ~F.col("place").eqNullSafe(place)).select(
+        "anchor", "doc_id", "start", "end", "pieces", (F.col("copy") | again).alias("copy")
+    ).filter("copy OR pieces > 1")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of bytes that also stand earlier; spans may overlap."""
     def find():
         def rows(ids, texts):
+            found = []
             for doc_id, text in zip(ids, texts):
                 data = (text or "").encode()
                 for anchor, start, end in anchors(data):
                     piece = xxhash.xxh3_64_intdigest(data[start:end]) - (1 << 63)
-                    yield anchor, piece, doc_id, start, end
+                    found.append((anchor, piece, doc_id, start, end))
+            return first_of_batch(found)
         return rows
 
-    found = map_batches(docs, "anchor long, piece long, doc_id long, start int, end int",
-                        ["doc_id", "text"], find)
-    anchor = Window.partitionBy("anchor")
-    order = anchor.orderBy("piece", "doc_id", "start")
-    marked = materialize(found.select(
-        "*", F.lag("piece").over(order).alias("above"),
-        F.lag(F.struct("doc_id", "start")).over(order).alias("place"),
-        (F.min("piece").over(anchor) != F.max("piece").over(anchor)).alias("varied"))
-        .withColumn("copy", F.coalesce(F.col("above") == F.col("piece"), F.lit(False))
-                    & ~F.col("place").eqNullSafe(F.struct("doc_id", "start")))
-        .filter("copy OR varied").select("anchor", "doc_id", "start", "end", "copy"))
-
+    marked = materialize(marked_copies(map_batches(docs, FOUND, ["doc_id", "text"], find)))
     varied = marked.filter("NOT copy")
-    places = varied.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("places"))
+    places = varied.groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "start", "end", "pieces")).alias("places"))
     buckets = -(-varied.count() // BUCKET_PIECES) or 1
+    many = MANY_PIECES
 
     def cut():
         def rows(ids, texts, places):
             for doc_id, text, wanted in zip(ids, texts, places):
                 data = (text or "").encode()
                 for p in wanted:
-                    yield p["anchor"] % buckets, doc_id, p["start"], data[p["start"]:p["end"]]
+                    bucket = None if p["pieces"] > many else p["anchor"] % buckets
+                    yield bucket, doc_id, p["start"], data[p["start"]:p["end"]]
         return rows
 
     def compare(table: pa.Table) -> pa.Table:
@@ -148,11 +196,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return pa.table({n: pa.array(c, t) for n, c, t in zip(
             ("doc_id", "start", "end"), columns, (pa.int64(), pa.int32(), pa.int32()))})
 
-    pieces = map_batches(docs.select("doc_id", "text").join(places, "doc_id"),
-                         "bucket long, doc_id long, start int, piece binary",
-                         ["doc_id", "text", "places"], cut)
-    parts = pieces.groupBy("bucket").applyInArrow(compare, "doc_id long, start int, end int")
-    return marked.filter("copy").select("doc_id", "start", "end").union(parts)
+    def strings():
+        def rows(ids, starts, pieces):
+            found = []
+            for doc_id, start, piece in zip(ids, starts, pieces):
+                for i in range(len(piece) - LENGTH + 1):
+                    string = xxhash.xxh3_128_intdigest(piece[i:i + LENGTH])
+                    found.append(((string >> 64) - (1 << 63), (string & (1 << 64) - 1) - (1 << 63),
+                                  doc_id, start + i, start + i + LENGTH))
+            return first_of_batch(found)
+        return rows
+
+    pieces = materialize(map_batches(docs.select("doc_id", "text").join(places, "doc_id"),
+                                     "bucket long, doc_id long, start int, piece binary",
+                                     ["doc_id", "text", "places"], cut))
+    parts = pieces.filter("bucket IS NOT NULL").groupBy("bucket").applyInArrow(
+        compare, "doc_id long, start int, end int")
+    alone = marked_copies(map_batches(pieces.filter("bucket IS NULL"), FOUND,
+                                      ["doc_id", "start", "piece"], strings))
+    return marked.filter("copy").union(alone.filter("copy")).select("doc_id", "start", "end").union(parts)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

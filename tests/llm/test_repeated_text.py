@@ -23,9 +23,10 @@ def brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("pieces", [50_000, 40])
-def test_equals_brute_force(spark, monkeypatch, pieces):
+@pytest.mark.parametrize("pieces, many", [(50_000, 50_000), (40, 50_000), (40, 3), (40, 1)])
+def test_equals_brute_force(spark, monkeypatch, pieces, many):
     monkeypatch.setattr(repeated_text, "BUCKET_PIECES", pieces)
+    monkeypatch.setattr(repeated_text, "MANY_PIECES", many)
     rng = random.Random(pieces)
     words = ["alpha", "be", "gamma", "é日本", "delta", "of", "\n", "\0", "x" * 9]
     passages = [" ".join(rng.choices(words, k=rng.randint(5, 60))) for _ in range(25)]
