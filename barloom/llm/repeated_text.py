@@ -175,19 +175,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return rows
 
     marked = materialize(marked_copies(map_batches(docs, FOUND, ["doc_id", "text"], find)))
-    varied = marked.filter("NOT copy")
-    places = varied.groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "end", "pieces")).alias("places"))
-    buckets = -(-varied.count() // BUCKET_PIECES) or 1
-    many = MANY_PIECES
+    few = marked.filter(~F.col("copy") & (F.col("pieces") <= MANY_PIECES))
+    many = marked.filter(~F.col("copy") & (F.col("pieces") > MANY_PIECES))
+    buckets = -(-few.count() // BUCKET_PIECES) or 1
+
+    def with_texts(pieces: DataFrame) -> DataFrame:
+        return docs.join(pieces.groupBy("doc_id").agg(
+            F.collect_list(F.struct("anchor", "start", "end")).alias("places")), "doc_id")
 
     def cut():
         def rows(ids, texts, places):
             for doc_id, text, wanted in zip(ids, texts, places):
                 data = (text or "").encode()
                 for p in wanted:
-                    bucket = None if p["pieces"] > many else p["anchor"] % buckets
-                    yield bucket, doc_id, p["start"], data[p["start"]:p["end"]]
+                    yield p["anchor"] % buckets, doc_id, p["start"], data[p["start"]:p["end"]]
         return rows
 
     def compare(table: pa.Table) -> pa.Table:
@@ -197,23 +198,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             ("doc_id", "start", "end"), columns, (pa.int64(), pa.int32(), pa.int32()))})
 
     def strings():
-        def rows(ids, starts, pieces):
+        def rows(ids, texts, places):
             found = []
-            for doc_id, start, piece in zip(ids, starts, pieces):
-                for i in range(len(piece) - LENGTH + 1):
-                    string = xxhash.xxh3_128_intdigest(piece[i:i + LENGTH])
+            for doc_id, text, wanted in zip(ids, texts, places):
+                data = (text or "").encode()
+                for at in {i for p in wanted for i in range(p["start"], p["end"] - LENGTH + 1)}:
+                    string = xxhash.xxh3_128_intdigest(data[at:at + LENGTH])
                     found.append(((string >> 64) - (1 << 63), (string & (1 << 64) - 1) - (1 << 63),
-                                  doc_id, start + i, start + i + LENGTH))
+                                  doc_id, at, at + LENGTH))
             return first_of_batch(found)
         return rows
 
-    pieces = materialize(map_batches(docs.select("doc_id", "text").join(places, "doc_id"),
-                                     "bucket long, doc_id long, start int, piece binary",
-                                     ["doc_id", "text", "places"], cut))
-    parts = pieces.filter("bucket IS NOT NULL").groupBy("bucket").applyInArrow(
-        compare, "doc_id long, start int, end int")
-    alone = marked_copies(map_batches(pieces.filter("bucket IS NULL"), FOUND,
-                                      ["doc_id", "start", "piece"], strings))
+    wanted = ["doc_id", "text", "places"]
+    parts = map_batches(with_texts(few), "bucket long, doc_id long, start int, piece binary", wanted, cut
+                        ).groupBy("bucket").applyInArrow(compare, "doc_id long, start int, end int")
+    alone = marked_copies(map_batches(with_texts(many), FOUND, wanted, strings))
     return marked.filter("copy").union(alone.filter("copy")).select("doc_id", "start", "end").union(parts)
 
 
@@ -225,8 +224,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     same one. Null counts as empty. Rows that repeat an id and a text count as one document,
     with a result each. Rows without an id are left whole. Other columns are not read.
     """
-    spans = repeated_spans(docs.filter("doc_id IS NOT NULL")).groupBy("doc_id").agg(
+    docs = docs.select("doc_id", "text")
+    # The same rows are joined here and in the search, so that texts are shuffled once.
+    known = docs.filter("doc_id IS NOT NULL")
+    spans = repeated_spans(known).groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    joined = known.join(spans, "doc_id", "left").unionByName(
+        docs.filter("doc_id IS NULL"), allowMissingColumns=True)
 
     def make():
         def row(doc_id, text, spans):
@@ -240,7 +244,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             return doc_id, len(data), removed, runs, b"".join(kept) + data[at:]
         return row
 
-    return map_rows(docs.select("doc_id", "text").join(spans, "doc_id", "left"),
+    return map_rows(joined,
                     "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
                     ["doc_id", "text", "spans"], make)
 
