@@ -51,7 +51,11 @@ def materialize(df):
 
     Used where one intermediate feeds several branches of a job (and where a
     lost executor must not force recomputing a long plan).  The files go to
-    the shared folder named by ``spark.checkpoint.dir``.
+    the shared folder named by ``spark.checkpoint.dir``.  The shuffle files
+    behind them are freed at once; Spark makes them again should ``df`` itself
+    be read later.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    stored = df.checkpoint(eager=True)
+    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
