@@ -2,7 +2,10 @@
 
 Two similar sets share a shingle among the rarest quarter of each, so only those go into
 the index. An index list is ordered by set size and cut where sizes are too far apart for
-any link across the cut. One set of a list leads: it is compared with the others, which gives
+any link across the cut. First the set with the smallest name of each list is compared with the
+others. Near copies share most of their lists and so this set, and few comparisons link them all;
+lists within one component are done with. In the rest one set leads each list, another one in
+each, so that all are reached: it is compared with the others, which gives
 the exact overlaps with it. Most of what the others could be linked with follows from
 these: sets linked with the leader are in one component already, and for the rest the known
 overlaps bound the unknown ones. A second bound comes from signatures, which hold for every
@@ -86,7 +89,7 @@ def count_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def index_lists(docs: DataFrame, buckets: int) -> DataFrame:
-    """``list``, ``leader``, ``member`` and ``size``: sets that share a rare shingle."""
+    """``list``, ``head``, ``leader``, ``member`` and ``size``: sets that share a rare shingle."""
     frequency = docs.sparkSession.sparkContext.broadcast(count_shingles(docs).astype("<u4"))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,13 +132,14 @@ def index_lists(docs: DataFrame, buckets: int) -> DataFrame:
             if name not in seen:  # near copies share many shingles and so have equal lists
                 seen.add(name)
                 first = members[name % len(members)]  # another one in each list, so that all are reached
-                out.append((np.full(end - start, name), np.full(end - start, first), members,
+                out.append((np.full(end - start, name), np.full(end - start, members.min()),
+                            np.full(end - start, first), members,
                             entries["size"][start:end].astype("i8")))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, "i8")] * 4
-        return pa.table(dict(zip(("list", "leader", "member", "size"), columns)))
+        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, "i8")] * 5
+        return pa.table(dict(zip(("list", "head", "leader", "member", "size"), columns)))
 
     return docs.select("text").mapInArrow(post, "bucket int, entries binary").groupBy("bucket") \
-        .applyInArrow(lists, "list long, leader long, member long, size long") \
+        .applyInArrow(lists, "list long, head long, leader long, member long, size long") \
         .dropDuplicates(["list", "member"])
 
 
@@ -167,6 +171,20 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         overlaps, "a long, b long, common long, linked boolean")
 
 
+def pairs_with(lead: str, lists: DataFrame) -> DataFrame:
+    return lists.filter(F.col(lead) != F.col("member")).select(
+        F.col(lead).alias("a"), F.col("member").alias("b"))
+
+
+def across_components(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The lists whose members aren't all in one component."""
+    labels = components.select(F.col("id").alias("member"), "component")
+    own = F.coalesce("component", "member")
+    across = lists.join(labels, "member", "left").groupBy("list").agg(
+        F.min(own).alias("least"), F.max(own).alias("most")).filter("least != most")
+    return lists.join(across, "list", "left_semi")
+
+
 def open_pairs(lists: DataFrame, led: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of a list that are in different components and may yet be linked."""
     known = led.select(F.col("a").alias("leader"), F.col("b").alias("member"), "common")
@@ -214,9 +232,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     wanted = lists.select(F.col("member").alias("set")).distinct().join(classes, "set")
     sets = materialize(held_sets(docs, wanted))
-    led = materialize(compare(lists.filter("leader != member").select(
-        F.col("leader").alias("a"), F.col("member").alias("b")), sets))
-    groups = connected_components(led.filter("linked"))
+    headed = materialize(compare(pairs_with("head", lists), sets).filter("linked").select("a", "b"))
+    groups = connected_components(headed)
+    lists = materialize(across_components(lists, groups))
+    led = materialize(compare(pairs_with("leader", lists), sets))
+    groups = connected_components(led.filter("linked").select("a", "b").union(
+        groups.select("id", "component")))
     more = materialize(compare(open_pairs(lists, led, groups, sets), sets)).filter("linked")
     reached = connected_components(more.select("a", "b").union(groups.select("id", "component")))
 
