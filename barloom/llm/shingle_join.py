@@ -231,7 +231,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     lists = materialize(index_lists(docs, -(-named.count() // BUCKET_DOCUMENTS) or 1))
 
     wanted = lists.select(F.col("member").alias("set")).distinct().join(classes, "set")
-    sets = materialize(held_sets(docs, wanted))
+    # Stored by name, so that comparisons bring pairs to the sets and not the sets to them.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = materialize(held_sets(docs, wanted).repartition(partitions, "set"))
     headed = materialize(compare(pairs_with("head", lists), sets).filter("linked").select("a", "b"))
     groups = connected_components(headed)
     lists = materialize(across_components(lists, groups))
