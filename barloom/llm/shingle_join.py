@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.components import connected_components
@@ -171,9 +171,19 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         overlaps, "a long, b long, common long, linked boolean")
 
 
-def pairs_with(lead: str, lists: DataFrame) -> DataFrame:
-    return lists.filter(F.col(lead) != F.col("member")).select(
-        F.col(lead).alias("a"), F.col("member").alias("b"))
+def may_link(one: str, other: str, total: str) -> Column:
+    """Whether sets with these signatures, of ``total`` shingles together, can be linked."""
+    unshared = sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(SLOTS // 64))
+    return (100 + PERCENT) * (F.expr(total) - unshared) >= 2 * PERCENT * F.expr(total)
+
+
+def pairs_with(lead: str, lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a``, the set in column ``lead``, and ``b``, a member of its list that it can be linked with."""
+    known = sets.select("set", "signature", F.expr("length(shingles) div 8").alias("n"))
+    pairs = lists.filter(F.col(lead) != F.col("member")).select(
+        F.col(lead).alias("a"), F.col("member").alias("b")).distinct()
+    return pairs.join(known.toDF("a", "own", "size"), "a").join(known.toDF("b", "other", "more"), "b") \
+        .filter(may_link("own", "other", "size + more")).select("a", "b")
 
 
 def across_components(lists: DataFrame, components: DataFrame) -> DataFrame:
@@ -192,7 +202,8 @@ def open_pairs(lists: DataFrame, led: DataFrame, components: DataFrame, sets: Da
     own = F.coalesce("component", "member")
     rows = lists.join(known, ["leader", "member"], "left").join(labels, "member", "left").select(
         "list", "leader", "member", "size", own.alias("component"),
-        F.coalesce("common", "size").alias("common"))  # only the leader itself has no row
+        F.coalesce("common", "size").alias("most"),  # unknown where a link with the leader is ruled out
+        F.coalesce("common", F.lit(0)).alias("least"))
     rows = rows.join(sets.select(F.col("set").alias("member"), "signature"), "member")
     # Of two components at least one is not the list's largest, so one side of a pair is outside it.
     largest = rows.groupBy("list", "component").agg(F.count("*").alias("n")).groupBy("list").agg(
@@ -200,15 +211,12 @@ def open_pairs(lists: DataFrame, led: DataFrame, components: DataFrame, sets: Da
     rows = rows.filter("member != leader").join(largest, "list")  # overlaps with the leader are known
     outside = rows.filter("component != largest")
     x, y = outside.alias("x"), rows.alias("y")
-    most = F.least(F.expr("x.common + y.size - y.common"), F.expr("y.common + x.size - x.common"))
-    unshared = sum(F.bit_count(F.col("x.signature")[i].bitwiseXOR(F.col("y.signature")[i]))
-                   for i in range(SLOTS // 64))
+    most = F.least(F.expr("x.most + y.size - y.least"), F.expr("y.most + x.size - x.least"))
     return x.join(y, F.expr("x.list = y.list AND x.component != y.component")
                   & F.expr("y.component = y.largest OR x.member < y.member")
                   & ((100 + PERCENT) * F.least(most, F.expr("x.size"), F.expr("y.size"))
                      >= PERCENT * F.expr("x.size + y.size"))
-                  & ((100 + PERCENT) * (F.expr("x.size + y.size") - unshared)
-                     >= 2 * PERCENT * F.expr("x.size + y.size"))) \
+                  & may_link("x.signature", "y.signature", "x.size + y.size")) \
         .select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b"))
 
 
@@ -232,10 +240,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     wanted = lists.select(F.col("member").alias("set")).distinct().join(classes, "set")
     sets = materialize(held_sets(docs, wanted))
-    headed = materialize(compare(pairs_with("head", lists), sets).filter("linked").select("a", "b"))
+    headed = materialize(compare(pairs_with("head", lists, sets), sets).filter("linked").select("a", "b"))
     groups = connected_components(headed)
     lists = materialize(across_components(lists, groups))
-    led = materialize(compare(pairs_with("leader", lists), sets))
+    led = materialize(compare(pairs_with("leader", lists, sets), sets))
     groups = connected_components(led.filter("linked").select("a", "b").union(
         groups.select("id", "component")))
     more = materialize(compare(open_pairs(lists, led, groups, sets), sets)).filter("linked")
