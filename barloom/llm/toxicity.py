@@ -172,24 +172,31 @@ def features_by(counts: DataFrame) -> Callable[[Column], Column]:
 
 
 def fitted_sample(labelled: DataFrame, most: int = FITTED_DOCUMENTS) -> DataFrame:
-    """At most ``most`` labelled documents of each class, chosen by a hash of their ids."""
+    """At most ``most`` labelled documents of each class, chosen by a hash of their ids.
+
+    ``weight`` says for how many labelled documents of its class each one stands.
+    """
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return labelled.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id") \
-        .agg(F.max("toxic").cast("int").alias("toxic")) \
-        .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= most).drop("n")
+    known = labelled.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id") \
+        .agg(F.max("toxic").cast("int").alias("toxic"))
+    weights = known.groupBy("toxic").agg(
+        F.greatest(F.count("*") / most, F.lit(1.0)).alias("weight"))
+    return known.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= most).drop("n") \
+        .join(F.broadcast(weights), "toxic")
 
 
-def calibrate(features: np.ndarray, toxic: np.ndarray) -> list[float]:
+def calibrate(features: np.ndarray, toxic: np.ndarray, counted: np.ndarray) -> list[float]:
     """Intercept and weights of a logistic regression, by Newton's method.
 
-    The few numbers of each sampled document come to the driver for this.
+    Each document counts as ``counted`` ones, so that a class cut short by the sample keeps
+    its true share. The few numbers of each sampled document come to the driver for this.
     """
     x = np.column_stack([np.ones(len(features)), features])
     weights, ridge = np.zeros(x.shape[1]), np.diag([1e-6] + [0.1] * features.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (toxic - p) - ridge @ weights
-        weights = weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
+        slope = x.T @ (counted * (toxic - p)) - ridge @ weights
+        weights = weights + np.linalg.solve((x * (counted * p * (1 - p))[:, None]).T @ x + ridge, slope)
     return weights.tolist()
 
 
@@ -208,8 +215,9 @@ def learn_scorer(docs: DataFrame, labelled: DataFrame) -> Callable[[Column], Col
     if any(x.select("toxic").distinct().count() < 2 for x in (counts, tried)):
         return lambda text: F.lit(0.0)
     features = features_by(counts)
-    points = tried.select("toxic", features(F.col("text")).alias("features")).toPandas()
-    start, *rest = calibrate(np.stack(points["features"]), points["toxic"].to_numpy())
+    points = tried.select("toxic", "weight", features(F.col("text")).alias("features")).toPandas()
+    start, *rest = calibrate(np.stack(points["features"]), points["toxic"].to_numpy(),
+                             points["weight"].to_numpy())
     weights = F.array(*[F.lit(w) for w in rest])
 
     def score(text: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from barloom.llm import toxicity
 from barloom.llm.toxicity import THRESHOLD, SpellingModels, drop_toxic, score_texts, spelled
 
 COMMON = "the house river stone walks under green light with many small birds over water".split()
@@ -47,6 +48,19 @@ def test_odd_rows_and_filtering(spark, corpus):
     assert None in ids and 1002 not in ids and ids.count(1) == 2 and len(ids) < 500
 
 
+def test_scores_keep_the_share_of_a_class_cut_short(corpus, monkeypatch):
+    docs, labels, _ = corpus
+    noise = labels.selectExpr("doc_id", "int(doc_id % 12 = 1) AS toxic").filter("doc_id % 5 != 0")
+    clean, sample = docs.filter("doc_id % 5 != 0"), toxicity.fitted_sample
+
+    def mean_score():
+        return score_texts(clean, noise).agg({"score": "avg"}).first()[0]
+
+    whole = mean_score()
+    monkeypatch.setattr(toxicity, "fitted_sample", lambda labelled: sample(labelled, 40))
+    assert abs(mean_score() - whole) < 0.1
+
+
 def test_without_labels_or_rows(spark, corpus):
     docs, labels, _ = corpus
     assert {r.score for r in score_texts(docs, labels.filter("toxic = 0")).collect()} == {0.0}
