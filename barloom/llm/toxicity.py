@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ FITTED_DOCUMENTS = 5_000
 #: Words of a passage, and the evidence of one word at most, in natural logarithms.
 PASSAGE, STRONGEST = 12, 12.0
 CACHED_WORDS = 500_000
+#: Slots, a power of two, in which the shared contexts of one length are counted by hash.
+SLOTS = 1 << 20
 #: Every text is scored from this probability on as toxic.
 THRESHOLD = 0.3
 
@@ -62,40 +65,70 @@ def count_spellings(docs: DataFrame) -> DataFrame:
         .groupBy("gram", "toxic").agg(F.sum("n").alias("n"))
 
 
+def shared_contexts(docs: DataFrame) -> np.ndarray:
+    """In how many different ways are shorter word parts continued to the left, in all documents?
+
+    One table for each length below ORDER, of a fixed size however many documents there are.
+    By the slot of a part it has its ways, by that of a context the ways of all parts that
+    begin with it, and their number. Parts that share a slot are counted together.
+    """
+    def make():
+        def rows(texts):
+            words = {word for text in texts for word in WORD.findall((text or "").lower())}
+            return [(gram,) for gram in {gram for word in words for gram in spelled(word)}]
+        return rows
+
+    def slot(gram: Column) -> Column:
+        return F.pmod(F.xxhash64(gram), F.lit(SLOTS)).cast("int").alias("slot")
+
+    def shortened(longer: DataFrame) -> DataFrame:
+        return longer.groupBy(F.substring("gram", 2, ORDER).alias("gram")).agg(
+            F.count("*").alias("ways"))
+
+    parts = materialize(shortened(map_batches(docs, "gram string", ["text"], make).distinct()))
+    table = np.zeros((ORDER - 1, 3, SLOTS), "f4")
+    for length in range(ORDER - 1, 0, -1):
+        context, none = F.substring("gram", 1, length - 1), F.lit(0)
+        by_slot = parts.select(F.inline(F.array(
+            F.struct(slot(F.col("gram")), F.col("ways").alias("ways"), none.alias("total"), none.alias("kinds")),
+            F.struct(slot(context), none.alias("ways"), F.col("ways").alias("total"), F.lit(1).alias("kinds")),
+        ))).groupBy("slot").agg(*[F.sum(c).cast("float").alias(c) for c in ("ways", "total", "kinds")])
+        rows = by_slot.toPandas()
+        table[length - 1][:, rows["slot"]] = rows[["ways", "total", "kinds"]].to_numpy().T
+        parts = shortened(parts)
+    return table
+
+
+def slot_of(gram: str) -> int:
+    """The slot that Spark's ``xxhash64`` gives."""
+    return xxhash.xxh64_intdigest(gram.encode(), 42) % SLOTS
+
+
 class SpellingModels:
-    """Kneser-Ney models of both classes over shared shorter contexts."""
+    """Kneser-Ney models of both classes over the shared contexts of all documents."""
 
-    def __init__(self, counts: list[tuple[str, int, int]]):
+    def __init__(self, counts: list[tuple[str, int, int]], shared: np.ndarray):
         self.counts = {(toxic, gram): n for gram, toxic, n in counts}
         self.totals: Counter = Counter()
         self.kinds: Counter = Counter()
         for (toxic, gram), n in self.counts.items():
             self.totals[toxic, gram[:-1]] += n
             self.kinds[toxic, gram[:-1]] += 1
-        # In how many different ways is a shorter gram continued to the left?
-        self.shared: list[tuple[Counter, Counter, Counter]] = []
-        longer = {gram for _, gram in self.counts}
-        while longer and len(next(iter(longer))) > 1:
-            ways, total, kinds = Counter(gram[1:] for gram in longer), Counter(), Counter()
-            for gram, n in ways.items():
-                total[gram[:-1]] += n
-                kinds[gram[:-1]] += 1
-            self.shared.append((ways, total, kinds))
-            longer = set(ways)
-        self.floor = 1 / (len(longer) + 1)
+        self.shared = shared
+        self.floor = 1 / (float(shared[0][2][slot_of("")]) + 1)  # by the number of characters
         self._backed: dict[str, float] = {}
         self._grams: dict[str, float] = {}
 
-    def backed_off(self, gram: str, level: int = 0) -> float:
-        """Probability of the last character after the others, by the shared counts."""
-        if level == len(self.shared):
+    def backed_off(self, gram: str) -> float:
+        """Probability of the last character after the others, by the shared contexts."""
+        if not gram:
             return self.floor
         if gram not in self._backed:
-            ways, total, kinds = self.shared[level]
-            rest = self.backed_off(gram[1:], level + 1)
-            if all_ways := total[gram[:-1]]:
-                rest = (max(ways[gram] - DISCOUNT, 0)
-                        + DISCOUNT * kinds[gram[:-1]] * rest) / all_ways
+            ways, total, kinds = self.shared[len(gram) - 1]
+            rest, context = self.backed_off(gram[1:]), slot_of(gram[:-1])
+            if all_ways := float(total[context]):
+                known = min(float(ways[slot_of(gram)]), all_ways)
+                rest = (max(known - DISCOUNT, 0) + DISCOUNT * float(kinds[context]) * rest) / all_ways
             self._backed[gram] = rest
         return self._backed[gram]
 
@@ -152,20 +185,21 @@ def text_features(text: str, evidence: Evidence) -> tuple[float, float, float]:
             float(values.mean()))
 
 
-def features_by(counts: DataFrame) -> Callable[[Column], Column]:
+def features_by(counts: DataFrame, contexts: np.ndarray) -> Callable[[Column], Column]:
     """``text_features`` as a column function, by the given spelling counts.
 
-    The counts come from a bounded sample of documents and are sent to every executor.
+    The counts come from a bounded sample of documents and the shared contexts have a fixed
+    size; both are sent to every executor.
     """
     shared = counts.sparkSession.sparkContext.broadcast(
-        [tuple(r) for r in counts.select("gram", "toxic", "n").collect()])
+        ([tuple(r) for r in counts.select("gram", "toxic", "n").collect()], contexts))
     name = uuid.uuid4().hex
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         if name not in IN_WORKER:  # a worker process keeps its models from batch to batch
             IN_WORKER.clear()
-            IN_WORKER[name] = Evidence(SpellingModels(shared.value))
+            IN_WORKER[name] = Evidence(SpellingModels(*shared.value))
         return pd.Series([list(text_features(text or "", IN_WORKER[name])) for text in texts])
 
     return features
@@ -204,7 +238,8 @@ def learn_scorer(docs: DataFrame, labelled: DataFrame) -> Callable[[Column], Col
     """A column function from a text to its score, from 0 to 1: how likely is it toxic?
 
     ``labelled`` has ``doc_id`` and ``toxic`` (1 or 0) of the documents to learn from. Models
-    are counted on half of the sample and calibrated on the other half. Without labels of
+    are counted on half of the sample and calibrated on the other half; the contexts that they
+    share are counted over all of ``docs``. Without labels of
     both classes nothing can be learned and every score is 0.
     """
     sample = F.broadcast(fitted_sample(labelled))
@@ -214,7 +249,7 @@ def learn_scorer(docs: DataFrame, labelled: DataFrame) -> Callable[[Column], Col
     tried = learned.filter(half == 1)
     if any(x.select("toxic").distinct().count() < 2 for x in (counts, tried)):
         return lambda text: F.lit(0.0)
-    features = features_by(counts)
+    features = features_by(counts, shared_contexts(docs))
     points = tried.select("toxic", "weight", features(F.col("text")).alias("features")).toPandas()
     start, *rest = calibrate(np.stack(points["features"]), points["toxic"].to_numpy(),
                              points["weight"].to_numpy())

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from barloom.llm import toxicity
-from barloom.llm.toxicity import THRESHOLD, SpellingModels, drop_toxic, score_texts, spelled
+from barloom.llm.toxicity import (THRESHOLD, SpellingModels, drop_toxic, score_texts, shared_contexts,
+                                  slot_of, spelled)
 
 COMMON = "the house river stone walks under green light with many small birds over water".split()
 INSULTS = ["blockhead", "nitwit", "blockheads", "nitwits"]
@@ -67,7 +68,33 @@ def test_without_labels_or_rows(spark, corpus):
     assert score_texts(docs.limit(0), labels).count() == 0
 
 
-def test_probabilities_sum_to_one():
-    models = SpellingModels([(g, 1, 2) for w in INSULTS for g in spelled(w)])
+def test_probabilities_sum_to_one(spark):
+    docs = spark.createDataFrame([(" ".join(INSULTS),)], "text string")
+    models = SpellingModels([(g, 1, 2) for w in INSULTS for g in spelled(w)], shared_contexts(docs))
     last = {gram[-1] for _, gram in models.counts}
     assert abs(sum(models.backed_off("ockh"[1:] + c) for c in last) - 1) < 0.1
+
+
+def test_shared_contexts_count_every_document(spark):
+    texts = ["The house", None, "stone horse, été 日本語", "hose stones"]
+    table = shared_contexts(spark.createDataFrame([(t,) for t in texts], "text string"))
+    longer = {g for w in "the house stone horse été 日本語 hose stones".split() for g in spelled(w)}
+    while len(next(iter(longer))) > 1:
+        shorter = {g[1:] for g in longer}
+        for gram in shorter:
+            ways, total, kinds = table[len(gram) - 1]
+            assert ways[slot_of(gram)] == sum(g[1:] == gram for g in longer)
+            assert total[slot_of(gram[:-1])] == sum(g[1:-1] == gram[:-1] for g in longer)
+            assert kinds[slot_of(gram[:-1])] == sum(g[:-1] == gram[:-1] for g in shorter)
+        longer = shorter
+
+
+def test_documents_without_labels_add_to_what_is_known(spark, corpus):
+    docs, labels, _ = corpus
+    more = spark.createDataFrame([(2000, "unit twig witty knit block header shone", 0.0)], docs.schema)
+
+    def scores(rows):
+        return {r.doc_id: r.score for r in score_texts(rows, labels).filter("doc_id < 600").collect()}
+
+    few, many = scores(docs), scores(docs.union(more))
+    assert max(abs(few[i] - many[i]) for i in few) > 1e-6
