@@ -112,8 +112,11 @@ def shared_parts(ids: list[int], starts: list[int], pieces: list[bytes]
     same = repeated_classes(text)[begins[piece] + inside]
     doc, place = np.array(ids)[piece], np.array(starts)[piece] + inside
     order = np.lexsort((place, doc, same))
-    later = np.append(False, same[order][1:] == same[order][:-1])
-    keys = np.unique(np.column_stack([doc[order][later], place[order][later]]), axis=0)
+    same, doc, place = same[order], doc[order], place[order]
+    new = np.append(True, same[1:] != same[:-1])
+    head = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = (doc != doc[head]) | (place != place[head])  # not the same row of a repeated document
+    keys = np.unique(np.column_stack([doc[later], place[later]]), axis=0)
     if len(keys):
         breaks = np.flatnonzero((np.diff(keys[:, 0]) != 0) | (np.diff(keys[:, 1]) != 1)) + 1
         for run in np.split(keys, breaks):

@@ -50,3 +50,15 @@ def test_odd_rows(spark):
     got = sorted((str(r.doc_id), r.n_removed) for r in remove_repeats(df).collect())
     assert got == [("1", 0), ("1", 0), ("2", len(text)), ("None", 0)]
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_repeated_row_keeps_what_others_share_in_part(spark):
+    rng = random.Random(5)
+    own = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(4)]
+    shared = "".join(rng.choices("ijklmnop ", k=160))
+    rows = [(1, own[0] + shared + own[1]), (2, own[2] + shared + own[3])]
+    df = spark.createDataFrame([(i, t, 1, "x") for i, t in [rows[0], *rows]], SCHEMA)
+    got = sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in remove_repeats(df).collect())
+    want = brute_force(rows)
+    assert want[2][1] == len(shared)
+    assert got == [(i, want[i][1], want[i][3]) for i in (1, 1, 2)]
