@@ -55,6 +55,18 @@ def day_start(col: str | Column) -> Column:
     return F.to_date(c).cast("timestamp_ntz")
 
 
+def trading_day(symbol: str, time: str) -> Column:
+    """The exchange's local day of a bar, as a day-start timestamp.
+
+    Bars are stamped in UTC with their exchange's midnight, which for exchanges east of UTC
+    (``.DE``, ``.IS``) lies on the day before, so a Monday's bar can bear a Sunday. Their
+    largest offset is added; in winter it overshoots midnight by an hour at most.
+    """
+    name = F.rtrim(F.col(symbol))
+    hours = F.when(name.endswith(".DE"), 2).when(name.endswith(".IS"), 3).otherwise(0)
+    return day_start(F.col(time) + F.make_dt_interval(hours=hours))
+
+
 def is_weekday(col: str | Column) -> Column:
     """Monday to Friday (Spark's ``dayofweek`` is 1 for Sunday, 7 for Saturday)."""
     c = F.col(col) if isinstance(col, str) else col

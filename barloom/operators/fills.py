@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.calendar import day_start, fourier_terms, is_weekday
+from barloom.functions.calendar import day_start, fourier_terms, is_weekday, trading_day
 
 
 def weekday_grid(rows: DataFrame, key: str, time: str) -> DataFrame:
@@ -80,14 +80,14 @@ def synthetic_run_counter(df: DataFrame, key: str, time: str, real_col: str,
 def fill_for_store(features: DataFrame, as_of, key: str = "symbol", time: str = "date") -> DataFrame:
     """Gap-fill model features onto the weekday grid before storing.
 
-    Rows are keyed by calendar day (latest bar of a day wins); all feature
+    Rows are keyed by the exchange's trading day (latest bar of a day wins); all feature
     columns fill forward then backward; ``calendar_gap_days`` becomes the
     synthetic-run counter; Fourier terms are recomputed for every grid day;
     ``synthetic`` marks filled rows and the audit time is restamped.
     """
     value_cols = [c for c in features.columns
                   if c not in (key, time, "created_timestamp", "calendar_gap_days")]
-    by_day = (features.withColumn("__day", day_start(time))
+    by_day = (features.withColumn("__day", trading_day(key, time))
               .groupBy(key, "__day").agg(F.max_by(F.struct(*features.columns), time).alias("r"))
               .select(key, F.col("__day").alias("__grid_day"),
                       *[F.col("r")[c].alias(c) for c in features.columns if c != key]))
@@ -130,11 +130,11 @@ def fill_for_training(frame: DataFrame, feature_cols: list[str], key: str = "uni
 
 
 def fill_bars(silver: DataFrame, key: str = "symbol", time: str = "date") -> DataFrame:
-    """Fill raw daily OHLCV on the weekday grid before lags are taken.
+    """Fill raw daily OHLCV on the weekday grid of trading days before lags are taken.
 
     The counter sees missing weekdays only, so a normal Monday is 0.
     """
-    by_day = (silver.withColumn("__day", day_start(time))
+    by_day = (silver.withColumn("__day", trading_day(key, time))
               .groupBy(key, "__day").agg(F.max_by(F.struct("open", "high", "low", "close",
                                                              F.col("volume").cast("double")
                                                              .alias("volume")), time).alias("r"))

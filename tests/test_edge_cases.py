@@ -6,7 +6,8 @@ from pyspark.sql import Row
 
 from barloom.operators import features as feat
 from barloom.operators import silver
-from barloom.operators.fills import fill_weekday_grid, synthetic_run_counter
+from barloom.operators.fills import (fill_bars, fill_for_store, fill_weekday_grid,
+                                     synthetic_run_counter)
 from barloom.functions.calendar import entity_key, weekly_available_date
 
 T = dt.datetime
@@ -71,6 +72,26 @@ def test_synthetic_run_counter(spark):
     assert [r.gap for r in out] == [0, 1, 2, 2]
 
 
+def test_bars_stamped_on_sunday_are_filled_as_mondays(spark):
+    # Friday 5, Monday 8 and Wednesday 10 January at the exchange's midnight in UTC.
+    stamps = {"A.DE": [T(2024, 1, 4, 23), T(2024, 1, 7, 23), T(2024, 1, 9, 23)],
+              "A.IS": [T(2024, 1, 4, 21), T(2024, 1, 7, 21), T(2024, 1, 9, 21)],
+              "A": [T(2024, 1, 5, 5), T(2024, 1, 8, 5), T(2024, 1, 10, 5)]}
+    bars = spark.createDataFrame(
+        [(s, d, *[float(i)] * 4, i, 0, d) for s, days in stamps.items() for i, d in enumerate(days, 1)],
+        "symbol string, date timestamp_ntz, open double, high double, low double, close double, "
+        "volume long, calendar_gap_days int, created_timestamp timestamp_ntz")
+    filled = fill_bars(bars).orderBy("date").collect()
+    stored = fill_for_store(bars, T(2024, 1, 11)).orderBy("date").collect()
+    for symbol, (friday, monday, wednesday) in stamps.items():
+        assert [(r.date, r.close, r.synthetic) for r in filled if r.symbol == symbol] == [
+            (T(2024, 1, 5), 1.0, False), (T(2024, 1, 8), 2.0, False), (T(2024, 1, 9), 2.0, True),
+            (T(2024, 1, 10), 3.0, False)]
+        assert [(r.date, r.close, r.synthetic) for r in stored if r.symbol == symbol] == [
+            (friday, 1.0, False), (monday, 2.0, False), (T(2024, 1, 9), 2.0, True),
+            (wednesday, 3.0, False)]
+
+
 def test_weekly_asof_is_inclusive(spark):
     daily = spark.createDataFrame([Row(symbol="A", date=T(2024, 1, 5), x=1.0),
                                    Row(symbol="A", date=T(2024, 1, 8), x=2.0)])
