@@ -8,10 +8,14 @@ latest batch among stored and new rows, then writes the next snapshot.
 Because the winner is the latest batch, batches may arrive in any grouping
 and order and the result equals the silver table built over all of them.
 
+A batch may arrive in parts.  ``<root>/landed`` keeps the rows that each merge
+brought, so that a batch is judged again as a whole when more of it arrives;
+if that spoils the batch, the rows it had replaced come back.
+
 ``<root>/log`` records which batches each snapshot merged.  A merge skips
-batches already in the log, and the log row is written only after its
+rows that logged merges have landed, and the log row is written only after its
 snapshot, so a job stopped at any point restarts without losing or repeating
-batches.  Rejected batches are written to ``<root>/quarantine``.
+rows.  Rejected batches are written to ``<root>/quarantine``.
 
 ``start_merge_stream`` drives the same merge from a Structured Streaming file
 source with ``foreachBatch``; Spark's checkpoint then also tracks which landed
@@ -35,6 +39,7 @@ class BarMergeStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.table_root = f"{self.root}/silver"
+        self.landed_root = f"{self.root}/landed"
         self.log_root = f"{self.root}/log"
         self.quarantine_root = f"{self.root}/quarantine"
 
@@ -54,27 +59,49 @@ class BarMergeStore:
         row = log.agg(F.max("version")).first()
         return None if row[0] is None else int(row[0])
 
-    def merge(self, fetches: DataFrame) -> int:
-        """Merge the not-yet-merged batches of ``fetches``; return the rows written."""
+    def landed(self) -> DataFrame | None:
+        """The standardised rows of all logged merges."""
         log = self.merged_batches()
-        new = fetches
-        if log is not None:
-            new = fetches.join(log.select(silver.BATCH), silver.BATCH, "left_anti")
+        versions = [] if log is None else [r[0] for r in log.select("version").distinct().collect()]
+        fs, _ = st.hadoop_fs(self.spark, self.landed_root)
+        path_of = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        paths = [st.snapshot_path(self.landed_root, v) for v in sorted(versions)]
+        paths = [p for p in paths if fs.exists(path_of(p))]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merge(self, fetches: DataFrame) -> int:
+        """Merge the not-yet-merged rows of ``fetches``; return the rows written."""
+        log, landed = self.merged_batches(), self.landed()
+        std = silver.standardize_bars(fetches)
+        new = std.distinct() if landed is None else std.subtract(
+            landed.join(std.select(silver.BATCH).distinct(), silver.BATCH, "left_semi")
+            .select(std.columns))
         new = new.persist()
         try:
             batches = new.select(silver.BATCH).distinct()
             if batches.limit(1).count() == 0:
                 return 0
-            std = silver.standardize_bars(new)
-            accepted = silver.accepted_rows(std)
-            quarantine = silver.validation_report(std)
-            stored = self.table()
+            whole, stored = new, self.table()
+            judged = new
+            if landed is not None:
+                earlier = landed.join(batches, silver.BATCH, "left_semi")
+                whole = judged = new.unionByName(earlier)
+                if earlier.limit(1).count() > 0:
+                    # What the first part of a batch replaced may have to come back.
+                    reopened = earlier.select(*silver.KEY).distinct()
+                    stored = stored.join(reopened, silver.KEY, "left_anti")
+                    beside = landed.join(reopened, silver.KEY, "left_semi").select(silver.BATCH)
+                    judged = new.unionByName(landed.join(
+                        beside.union(batches).distinct(), silver.BATCH, "left_semi"))
+            accepted = silver.accepted_rows(judged)
+            quarantine = silver.validation_report(whole)
             rows = accepted if stored is None else stored.select(
                 silver.BATCH, *silver.KEY, *silver.VALUES).unionByName(accepted)
             merged = silver.add_calendar_parts(silver.latest_per_key(rows)).select(
                 *silver.BAR_COLUMNS, "year", "month", "day", silver.BATCH)
             version = self._next_version()
             merged.write.mode("errorifexists").parquet(st.snapshot_path(self.table_root, version))
+            new.write.mode("errorifexists").parquet(st.snapshot_path(self.landed_root, version))
             if quarantine.limit(1).count() > 0:
                 st.write_snapshot(quarantine, self.quarantine_root)
             entries = batches.withColumn("version", F.lit(version))
