@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from barloom.llm.texts import read_documents
 from barloom.session import checkpoint_root, materialize
 
-#: Groups holding at least one in so many documents are joined by broadcast; there can be
-#: no more such groups than this number.
+#: Groups holding at least one in so many documents of a batch are joined by broadcast; there
+#: can be no more such groups than this number.
 LARGE_GROUPS = 1000
 
 
@@ -58,6 +58,12 @@ def append_new(digests: DataFrame, index: str) -> None:
     groups.join(known, "digest", "left_anti").write.insertInto(index)
 
 
+def large_groups(digests: DataFrame) -> DataFrame:
+    """Digests of the texts that hold a large share of a batch, LARGE_GROUPS at most."""
+    least = digests.count() / LARGE_GROUPS
+    return materialize(digests.groupBy("digest").count().filter(F.col("count") >= least).select("digest"))
+
+
 def find_duplicates(docs: DataFrame, index: str) -> DataFrame:
     """Add a batch to the index and say of each document whether it stays.
 
@@ -70,13 +76,12 @@ def find_duplicates(docs: DataFrame, index: str) -> DataFrame:
     digests = materialize(with_digest(docs))
     append_new(digests, index)
     groups = digests.sparkSession.table(index)
-    total = digests.count()
-    large = F.col("group_size") * LARGE_GROUPS >= total
-    joined = digests.join(F.broadcast(groups.filter(large)), "digest", "left")
+    large = F.broadcast(large_groups(digests))
     columns = ["doc_id", "digest", "keep_id", "group_size"]
-    done = joined.filter("group_size IS NOT NULL").select(columns)
-    rest = joined.filter("group_size IS NULL").select("doc_id", "digest")
-    return done.unionByName(rest.join(groups.filter(~large), "digest").select(columns)) \
+    known = groups.join(large, "digest", "left_semi")
+    done = digests.join(F.broadcast(known), "digest").select(columns)
+    rest = digests.join(large, "digest", "left_anti")
+    return done.unionByName(rest.join(groups, "digest").select(columns)) \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 

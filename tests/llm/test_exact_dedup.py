@@ -1,6 +1,7 @@
 from collections import defaultdict
 from hashlib import sha256
 
+from barloom.llm import exact_dedup
 from barloom.llm.exact_dedup import drop_duplicates, find_duplicates, new_index
 
 COLUMNS = "doc_id long, text string, digest string, keep_id string"
@@ -34,6 +35,16 @@ def test_later_batches_give_way_to_the_index_and_can_be_repeated(spark):
     assert spark.table(index).count() == 3
 
 
+def test_small_batch_broadcasts_none_of_the_index_but_its_own(spark, monkeypatch):
+    index, sent = new_index(spark), []
+    find_duplicates(frame(spark, [(i, f"text {i}") for i in range(500)]), index).collect()
+    broadcast = exact_dedup.F.broadcast
+    monkeypatch.setattr(exact_dedup.F, "broadcast", lambda df: sent.append(df) or broadcast(df))
+    got = find_duplicates(frame(spark, [(900, "text 1"), (901, "new")]), index).collect()
+    assert {r.doc_id: r.keep_id for r in got} == {900: 1, 901: 901}
+    assert sent and all(df.count() <= 2 for df in sent)
+
+
 def test_documents_stay_whole_and_once(spark):
     docs = frame(spark, [(1, "a"), (2, "a"), (2, "a"), (3, None), (None, "n"), (4, "z"), (4, "y")])
     kept = drop_duplicates(docs, new_index(spark))
