@@ -53,18 +53,50 @@ http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
 writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under
-the terms of the GNU General Public License as published by the Free Software Foundation, either
-version 3 of the License, or (at your option) any later version."""),
+    ("BSD-3-Clause", """Neither the name of the copyright holder nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written
+permission."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If
 a copy of the MPL was not distributed with this file, You can obtain one at
 http://mozilla.org/MPL/2.0/."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("All-Rights-Reserved", "All rights reserved."),
 ]
+#: Licences of the GNU family: identifier, name, version and the date in the full text's title.
+GNU = [
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+]
+for _id, _name, _version, _date in GNU:
+    _terms = (f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public "
+              "License as published by the Free Software Foundation")
+    TEMPLATES += [
+        (_id, f"GNU {_name} Public License Version {_version}, {_date}"),
+        (_id, f"This work is licensed under the GNU {_name} Public License, version {_version}."),
+        (_id, f"This program is free software: {_terms}, version {_version} of the License."),
+        (f"{_id}-or-later", f"This program is free software: {_terms}, either version {_version} of "
+                            "the License, or (at your option) any later version."),
+    ]
+for _kind, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                     ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    TEMPLATES += [
+        (f"CC-{_kind}-4.0", f"Licensed under CC {_kind} 4.0."),
+        (f"CC-{_kind}-3.0", f"Licensed under CC {_kind} 3.0."),
+        (f"CC-{_kind}-4.0", f"This work is licensed under a Creative Commons {_name} 4.0 International "
+                            "License."),
+        (f"CC-{_kind}-3.0", f"This work is licensed under a Creative Commons {_name} 3.0 Unported "
+                            "License."),
+        (f"CC-{_kind}-4.0", f"Creative Commons {_name} 4.0 International Public License"),
+    ]
+#: Licences that consist of another one and a further clause, which follows within so many characters.
+EXTENDED, CLAUSE_GAP = {"BSD-3-Clause": "BSD-2-Clause"}, 20
 
 
 def bigrams(text: str) -> list[tuple[str, str]]:
@@ -115,7 +147,13 @@ def notice_finder(templates: list[tuple[str, str]] = TEMPLATES, threshold: float
                 found.items(), key=lambda f: (-f[1], f[0][0] - f[0][1], f[0])):
             if all(end <= s or e <= start for s, e, _, _ in chosen):
                 chosen.append((start, end, name, score))
-        return sorted(chosen)
+        notices: list[tuple[int, int, str, float]] = []
+        for start, end, name, score in sorted(chosen):
+            if notices and notices[-1][2] == EXTENDED.get(name) and start - notices[-1][1] <= CLAUSE_GAP:
+                start, _, _, before = notices.pop()
+                score = max(score, before)
+            notices.append((start, end, name, score))
+        return notices
 
     return find
 

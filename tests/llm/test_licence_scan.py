@@ -1,4 +1,7 @@
 import random
+import textwrap
+
+import pytest
 
 from barloom.llm.licence_scan import (SENTENCE, TEMPLATES, THRESHOLD, bigrams, dice, find_licences,
                                       notice_finder)
@@ -35,3 +38,31 @@ def test_odd_rows(spark):
                                "doc_id long, text string, notices int")
     got = {r.doc_id: [n.licence for n in r.notices] for r in find_licences(df).collect()}
     assert got == {0: [], 1: [], 2: [], 3: ["CC-BY-NC-4.0", "MIT"], 4: ["CC-BY-NC-4.0", "MIT"]}
+
+
+GNU_HEADER = ("This program is free software; you can redistribute it and/or modify it under the terms of "
+              "the GNU {} Public License as published by the Free Software Foundation; either version {} "
+              "of the License, or (at your option) any later version.")
+BSD = dict(TEMPLATES)["BSD-2-Clause"]
+CLAUSE = ("3. Neither the name of the University nor the names of its contributors may be used to endorse "
+          "or promote products derived from this software without specific prior written permission.")
+
+
+@pytest.mark.parametrize("text, licence", [
+    (GNU_HEADER.format("General", "2"), "GPL-2.0-or-later"),
+    (GNU_HEADER.format("General", "3"), "GPL-3.0-or-later"),
+    (GNU_HEADER.format("Lesser General", "2.1"), "LGPL-2.1-or-later"),
+    (GNU_HEADER.format("Lesser General", "3"), "LGPL-3.0-or-later"),
+    (GNU_HEADER.format("Affero General", "3"), "AGPL-3.0-or-later"),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "GPL-2.0"),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "GPL-3.0"),
+    (BSD, "BSD-2-Clause"),
+    (BSD + "\n" + CLAUSE, "BSD-3-Clause"),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("All rights reserved.", "All-Rights-Reserved"),
+])
+def test_neighbours_are_told_apart(text, licence):
+    find = notice_finder()
+    wrapped = "\n".join(textwrap.fill(line, 76) for line in text.splitlines())
+    for form in (text, wrapped):
+        assert [name for _, _, name, _ in find(f"The river.\n{form}\nThe house.")] == [licence]
