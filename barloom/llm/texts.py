@@ -44,3 +44,14 @@ def map_batches(df: DataFrame, schema: str, columns: list[str],
                 schema=arrow_schema)
 
     return df.select(*columns).mapInArrow(run, spark_schema)
+
+
+def parts_by_size(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``size`` bytes, or of one row if that is larger."""
+    start = 0
+    while start < len(batch):
+        rows = len(batch) - start
+        while rows > 1 and batch.slice(start, rows).nbytes > size:
+            rows = -(-rows // 2)
+        yield batch.slice(start, rows)
+        start += rows
