@@ -47,9 +47,9 @@ RANGE = 1 << 16
 #: Fragments joined at once by one task.
 JOINED = 16
 #: Words, and their characters in all, that a worker process remembers at most before it starts anew.
-KEPT_WORDS, KEPT_CHARACTERS = 600_000, 1 << 24
+KEPT_WORDS, KEPT_CHARACTERS = 250_000, 1 << 23
 #: Characters of text that are aligned together.
-BATCH = 1 << 22
+BATCH = 1 << 21
 #: Both libraries that run the byte-level tokenizer class the characters below this one alike.
 LATIN_END = "\u0250"
 
