@@ -12,6 +12,7 @@ A vocabulary is a file of ranks: per line a token in base 64 and its rank, which
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from collections.abc import Callable, Iterator
 
@@ -26,8 +27,8 @@ from barloom.llm.texts import map_rows, read_documents
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                       r"""|\s+(?!\S)|\s+""")
-#: Pieces kept with their ids per task, and the longest piece kept.
-CACHED_PIECES, CACHED_LENGTH = 400_000, 48
+#: Pieces kept with their ids per worker process, the longest piece kept, and borders kept.
+CACHED_PIECES, CACHED_LENGTH, CACHED_BORDERS = 600_000, 48, 500_000
 
 
 class Vocabulary:
@@ -38,8 +39,13 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
+        #: Lengths of the tokens with the same last two bytes, longest first.
+        self.lengths: dict[bytes, list[int]] = {}
+        for token in self.ranks:
+            self.lengths.setdefault(token[-2:], []).append(len(token))
+        self.lengths = {end: sorted({*lengths, 1}, reverse=True) for end, lengths in self.lengths.items()}
         self._halves: dict[int, tuple[int, int]] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
 
     def halves(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge makes ``token``."""
@@ -73,22 +79,23 @@ class Vocabulary:
                 a_used, a = a, self.halves(a)[1]
             else:
                 b_used, b = b, self.halves(b)[0]
-        if len(self._fits) > 1_000_000:
+        if len(self._fits) >= CACHED_BORDERS:
             self._fits.clear()
-        self._fits[left, right] = result
+        self._fits[left << 32 | right] = result
         return result
 
     def last_token(self, data: bytes, end: int, last: list[int]) -> int:
         """The last token of ``data[:end]``, given those of all shorter prefixes."""
         rank, known = self.ranks.get, self._fits.get
-        for start in range(max(0, end - self.longest), end):
-            token = rank(data[start:end])
+        for length in self.lengths.get(data[max(0, end - 2):end], (1,)):
+            start = end - length
+            token = rank(data[start:end]) if start >= 0 else None
             if token is not None:
                 if not start:
                     return token
-                pair = last[start - 1], token
-                fits = known(pair)
-                if fits or fits is None and self.fits(*pair):
+                before = last[start - 1]
+                fits = known(before << 32 | token)
+                if fits or fits is None and self.fits(before, token):
                     return token
         raise ValueError("the vocabulary lacks a single byte")
 
@@ -142,14 +149,20 @@ class PieceCache(dict):
         return packed
 
 
+@functools.lru_cache(maxsize=1)
 def encoder(rank_file: bytes) -> Callable[[str], bytes]:
-    """A function from a text to its ids, packed as little-endian 32-bit integers."""
+    """A function from a text to its ids, packed as little-endian 32-bit integers.
+
+    A worker process keeps it, with the pieces it has seen, from task to task.
+    """
     cache = PieceCache(Vocabulary(rank_file))
     return lambda text: b"".join([cache[piece] for piece in SPLIT.findall(text)])
 
 
+@functools.lru_cache(maxsize=1)
 def decoder(rank_file: bytes) -> Callable[[bytes], bytes]:
-    tokens = Vocabulary(rank_file).tokens
+    pairs = (line.split() for line in rank_file.splitlines() if line.strip())
+    tokens = {int(rank): base64.b64decode(token) for token, rank in pairs}
     return lambda ids: b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
