@@ -28,7 +28,7 @@ from barloom.llm.texts import map_rows, read_documents
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                       r"""|\s+(?!\S)|\s+""")
 #: Pieces kept with their ids per worker process, the longest piece kept, and borders kept.
-CACHED_PIECES, CACHED_LENGTH, CACHED_BORDERS = 600_000, 48, 500_000
+CACHED_PIECES, CACHED_LENGTH, CACHED_BORDERS = 450_000, 48, 500_000
 
 
 class Vocabulary:
