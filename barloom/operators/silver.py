@@ -19,7 +19,7 @@ does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BATCH = "_ingested_at"
@@ -105,7 +105,12 @@ def batch_status(grouped: DataFrame) -> DataFrame:
 
 def validation_report(std: DataFrame) -> DataFrame:
     """Per batch and rule with failures: failing rows and the batch's row count."""
-    per_key = rule_failures(group_batch_keys(std))
+    return grouped_failures(group_batch_keys(std))
+
+
+def grouped_failures(grouped: DataFrame) -> DataFrame:
+    """The validation report of rows that are grouped by batch and key already."""
+    per_key = rule_failures(grouped)
     per_batch = per_key.groupBy(BATCH).agg(
         F.sum("rows").cast("bigint").alias("batch_rows"),
         *[F.sum(r).cast("bigint").alias(r) for r in RULES])
@@ -120,7 +125,11 @@ def validation_report(std: DataFrame) -> DataFrame:
 
 def accepted_rows(std: DataFrame) -> DataFrame:
     """Distinct rows of accepted batches, with their batch time."""
-    grouped = group_batch_keys(std)
+    return accepted_groups(group_batch_keys(std))
+
+
+def accepted_groups(grouped: DataFrame) -> DataFrame:
+    """The rows of accepted batches, from all rows grouped by batch and key."""
     # A left join on the per-batch status (rather than an anti join, which the
     # optimizer would push below the grouping) keeps one grouped pass that both
     # the status and the kept rows read from.
@@ -146,7 +155,12 @@ def add_calendar_parts(df: DataFrame, time_col: str = "date") -> DataFrame:
 
 def silver_bars(fetches: DataFrame, keep_batch: bool = False) -> DataFrame:
     """The validated silver table: one row per (symbol, date)."""
-    latest = latest_per_key(accepted_rows(standardize_bars(fetches)))
+    return bars_of(accepted_rows(standardize_bars(fetches)), keep_batch)
+
+
+def bars_of(accepted: DataFrame, keep_batch: bool = False) -> DataFrame:
+    """The silver table of accepted rows."""
+    latest = latest_per_key(accepted)
     out = add_calendar_parts(latest)
     cols = BAR_COLUMNS + ["year", "month", "day"] + ([BATCH] if keep_batch else [])
     return out.select(*cols)
@@ -157,13 +171,8 @@ def rejected_batches(fetches: DataFrame) -> DataFrame:
     return validation_report(standardize_bars(fetches))
 
 
-def load_counts(fetches: DataFrame, silver: DataFrame) -> dict[str, int]:
-    """Input rows, exact repeats removed within batches, and silver output rows."""
-    inputs = fetches.count()
-    deduplicated = (group_batch_keys(standardize_bars(fetches))
-                    .agg(F.sum(F.size("variants"))).first()[0]) or 0
-    return {"input_rows": inputs, "output_rows": silver.count(),
-            "repeated_rows_removed": inputs - int(deduplicated)}
+#: What is counted of each load: landed rows, silver rows, and exact repeats within a batch.
+LOAD_COUNTS = "version int, input_rows long, output_rows long, repeated_rows_removed long"
 
 
 def fetch_batch_profile(fetches: DataFrame) -> DataFrame:
@@ -181,6 +190,45 @@ def fetch_batch_profile(fetches: DataFrame) -> DataFrame:
              "first_date", "last_date", "interval", "null_price_rows")
 
 
+def bar_versions(fetches: DataFrame) -> DataFrame:
+    """Every version of each bar, with the time from which and until which it was the known one.
+
+    Accepted rows follow each other by landing time; one that changes nothing opens no version. The
+    versions without an end are the silver table, and those valid at a time are the silver table
+    of the batches landed by then.
+    """
+    landed = Window.partitionBy(*KEY).orderBy(BATCH)
+    rows = accepted_rows(standardize_bars(fetches)).withColumn("values", F.struct(*VALUES))
+    # Version times are instants of landing, so a bar fetched twice at once is one row here.
+    opened = rows.withColumn("before", F.lag("values").over(landed)).where(
+        "before IS NULL OR NOT (values <=> before)")
+    return opened.select(
+        *KEY, F.row_number().over(landed).alias("version"), F.col(BATCH).alias("valid_from"),
+        F.lead(BATCH).over(landed).alias("valid_to"), *VALUES)
+
+
+def reconcile_weeks(daily: DataFrame, weekly: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Compare each weekly bar with what the daily bars of its week add up to.
+
+    The trading day is the calendar day three hours after the bar's time, as exchanges' midnights are
+    stored in UTC. ``mismatches`` lists the values that differ by more than ``tolerance`` of the weekly one.
+    """
+    day = F.to_date(F.col("date") + F.expr("INTERVAL 3 HOURS"))
+    week = F.trunc(day, "week").alias("week_start")
+    one_a_day = daily.groupBy("symbol", week, day.alias("day")).agg(F.min_by(F.struct(*VALUES), "date").alias("v"))
+    summed = one_a_day.groupBy("symbol", "week_start").agg(
+        F.count(F.lit(1)).alias("days"), F.min_by("v.open", "day").alias("open"), F.max("v.high").alias("high"),
+        F.min("v.low").alias("low"), F.max_by("v.close", "day").alias("close"), F.sum("v.volume").alias("volume"))
+    weeks = weekly.groupBy("symbol", week).agg(F.max_by(F.struct(*VALUES), "date").alias("w"))
+    differing = F.array_compact(F.array(*[
+        F.when(F.abs(F.col(c) - F.col(f"w.{c}")) > tolerance * F.abs(F.col(f"w.{c}")), F.lit(c)) for c in VALUES]))
+    status = (F.when(F.col("w").isNull(), "daily_only").when(F.col("days").isNull(), "weekly_only")
+              .when(F.size(differing) == 0, "match").otherwise("differs"))
+    return summed.join(weeks, ["symbol", "week_start"], "full_outer").select(
+        "symbol", "week_start", F.coalesce("days", F.lit(0)).cast("bigint").alias("days"), status.alias("status"),
+        F.when(status == "differs", differing).otherwise(F.array().cast("array<string>")).alias("mismatches"))
+
+
 # DuckDB text of the silver rules, used by the tests and as the CTE prefix of
 # the mart oracles.  ``{src}`` is the landed table.
 SILVER_SQL = """
@@ -250,3 +298,37 @@ SELECT _ingested_at, count(*) AS rows, count(DISTINCT symbol) AS n_symbols,
          AS null_price_rows
 FROM bar_fetches GROUP BY _ingested_at
 """
+
+BAR_VERSION_HISTORY_SQL = "WITH " + silver_cte() + """, accepted AS (
+  SELECT *, row(open, high, low, close, volume) AS v FROM silver_flag
+  WHERE _ingested_at NOT IN (SELECT _ingested_at FROM silver_bad)
+), opened AS (
+  SELECT * FROM (SELECT *, lag(v) OVER (PARTITION BY symbol, date ORDER BY _ingested_at) AS before FROM accepted)
+  WHERE before IS NULL OR v IS DISTINCT FROM before
+)
+SELECT symbol, date, CAST(row_number() OVER w AS INTEGER) AS version, _ingested_at AS valid_from,
+  lead(_ingested_at) OVER w AS valid_to, open, high, low, close, volume
+FROM opened WINDOW w AS (PARTITION BY symbol, date ORDER BY _ingested_at)
+"""
+
+RECONCILE_WEEKLY_BARS_SQL = "WITH " + silver_cte() + "," + silver_cte("weekly_bar_fetches", "weekly") + """, one AS (
+  SELECT *, CAST(date + INTERVAL 3 HOUR AS DATE) AS trading_day FROM silver
+  QUALIFY row_number() OVER (PARTITION BY symbol, CAST(date + INTERVAL 3 HOUR AS DATE) ORDER BY date) = 1
+), d AS (
+  SELECT symbol, CAST(date_trunc('week', trading_day) AS DATE) AS week_start, count(*) AS days, arg_min(open, trading_day) AS open,
+    max(high) AS high, min(low) AS low, arg_max(close, trading_day) AS close, sum(volume) AS volume FROM one GROUP BY ALL
+), w AS (
+  SELECT *, CAST(date_trunc('week', date + INTERVAL 3 HOUR) AS DATE) AS week_start FROM weekly
+  QUALIFY row_number() OVER (PARTITION BY symbol, date_trunc('week', date + INTERVAL 3 HOUR) ORDER BY date DESC) = 1
+), j AS (
+  SELECT symbol, week_start, coalesce(days, 0) AS days, d.symbol IS NULL AS no_days, w.symbol IS NULL AS no_week,
+    list_filter([CASE WHEN abs(d.open - w.open) > 1e-6 * abs(w.open) THEN 'open' END,
+      CASE WHEN abs(d.high - w.high) > 1e-6 * abs(w.high) THEN 'high' END,
+      CASE WHEN abs(d.low - w.low) > 1e-6 * abs(w.low) THEN 'low' END,
+      CASE WHEN abs(d.close - w.close) > 1e-6 * abs(w.close) THEN 'close' END,
+      CASE WHEN abs(d.volume - w.volume) > 1e-6 * abs(w.volume) THEN 'volume' END], lambda x: x IS NOT NULL) AS bad
+  FROM d FULL OUTER JOIN w USING (symbol, week_start)
+)
+SELECT symbol, week_start, days, CASE WHEN no_week THEN 'daily_only' WHEN no_days THEN 'weekly_only'
+  WHEN len(bad) = 0 THEN 'match' ELSE 'differs' END AS status, bad AS mismatches FROM j
+"""

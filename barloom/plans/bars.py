@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators import gaps, indicators, marts, silver, symbols
+from barloom.session import materialize
 from barloom.sources import landed
+from barloom.sources import store as st
+from barloom.sources.store import fresh_store_root
 
 
 def default_as_of(spark: SparkSession, folder: str) -> dt.datetime:
@@ -29,14 +32,49 @@ def silver_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return silver.silver_bars(landed.read_weekly_bar_fetches(spark, folder))
 
 
-def silver_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated silver daily bars, one row per (symbol, date)."""
-    return silver_daily(spark, folder)
+def silver_daily_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the validated silver daily table, one row per (symbol, date), and read it back."""
+    return write_silver(landed.read_bar_fetches(spark, folder), root or fresh_store_root(spark, "silver_daily"))
 
 
-def silver_weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated silver weekly bars, one row per (symbol, date)."""
-    return silver_weekly(spark, folder)
+def silver_weekly_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the validated silver weekly table, one row per (symbol, date), and read it back."""
+    return write_silver(landed.read_weekly_bar_fetches(spark, folder), root or fresh_store_root(spark, "silver_weekly"))
+
+
+def write_silver(fetches: DataFrame, root: str) -> DataFrame:
+    """Load silver bars into ``root`` and return the table.
+
+    Beside the table lie ``quarantine``, which gathers the rule failures of every batch that any load
+    rejected, and ``loads`` with the row counts of each load (``silver.LOAD_COUNTS``).
+    """
+    spark, batch = fetches.sparkSession, silver.BATCH
+    seen, written = Observation(), Observation()
+    grouped = materialize(silver.group_batch_keys(silver.standardize_bars(
+        fetches.observe(seen, F.count(F.lit(1)).alias("rows")))))
+    kept = grouped.agg(F.sum(F.size("variants"))).first()[0] or 0
+    failures = silver.grouped_failures(grouped)
+    stored = st.read_current(spark, f"{root}/quarantine")
+    if stored is not None:  # a batch judged again counts as it stands now
+        failures = failures.unionByName(stored.join(grouped.select(batch).distinct(), batch, "left_anti"))
+    st.write_snapshot(failures, f"{root}/quarantine")
+    bars = silver.bars_of(silver.accepted_groups(grouped)).observe(written, F.count(F.lit(1)).alias("rows"))
+    version = st.write_snapshot(bars, f"{root}/bars")
+    counts = (version, seen.get["rows"], written.get["rows"], seen.get["rows"] - kept)
+    st.write_snapshot(spark.createDataFrame([counts], silver.LOAD_COUNTS), f"{root}/loads")
+    return spark.read.parquet(st.snapshot_path(f"{root}/bars", version))
+
+
+def bar_version_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write every version of each daily bar with the time it was valid, and read the table back."""
+    root = root or fresh_store_root(spark, "bar_versions")
+    version = st.write_snapshot(silver.bar_versions(landed.read_bar_fetches(spark, folder)), root)
+    return spark.read.parquet(st.snapshot_path(root, version))
+
+
+def reconcile_weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Which weekly bars are partial or stale, judged by the daily bars of their week?"""
+    return silver.reconcile_weeks(silver_daily(spark, folder), silver_weekly(spark, folder))
 
 
 def bar_validation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +145,13 @@ def indicator_features(spark: SparkSession, folder: str, as_of=None) -> DataFram
     return indicators.indicator_features(silver_daily(spark, folder), as_of)
 
 
+def write_indicator_features(spark: SparkSession, folder: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Write the indicator feature table and read it back."""
+    root = root or fresh_store_root(spark, "indicator_features")
+    version = st.write_snapshot(indicator_features(spark, folder, as_of), root)
+    return spark.read.parquet(st.snapshot_path(root, version))
+
+
 def gap_conditions(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     out = gaps.gap_conditions(indicator_features(spark, folder, as_of))
     return out.select("symbol", "date", *gaps.FLAGS)
@@ -134,9 +179,6 @@ def incremental_bar_merge(spark: SparkSession, folder: str, cutoff=None,
     result equals ``silver_daily_bars`` over all batches, plus the winning
     row's ``_ingested_at``.
     """
-    import uuid
-
-    from barloom.session import checkpoint_root
     from barloom.streaming.bar_merge import incremental_silver
 
     fetches = landed.read_bar_fetches(spark, folder)
@@ -144,7 +186,7 @@ def incremental_bar_merge(spark: SparkSession, folder: str, cutoff=None,
         cutoff = (fetches.select(silver.BATCH).distinct()
                   .agg(F.percentile_approx(F.unix_micros(silver.BATCH), 0.5).alias("m"))
                   .select(F.timestamp_micros("m")).first()[0])
-    root = root or f"{checkpoint_root(spark)}/store/silver_merge-{uuid.uuid4().hex[:12]}"
+    root = root or fresh_store_root(spark, "silver_merge")
     return incremental_silver(fetches, root, cutoff)
 
 

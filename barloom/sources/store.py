@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import os
 import re
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barloom.session import checkpoint_root
+
 _SNAPSHOT = re.compile(r"^v=(\d+)$")
 
 
@@ -68,7 +70,7 @@ def write_snapshot(df: DataFrame, root: str, bucket_col: str | None = None,
     symbol's rows land in one file set and later per-symbol reads stay local.
     """
     spark = df.sparkSession
-    version = (current_version(spark, root) or 0) + 1
+    version = next_free_version(spark, root)
     out = df
     if bucket_col is not None:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -77,52 +79,22 @@ def write_snapshot(df: DataFrame, root: str, bucket_col: str | None = None,
     return version
 
 
-@dataclass(frozen=True)
-class PublishCounts:
-    inserted: int
-    updated: int
-    deleted: int
-    written: int
+def fresh_store_root(spark: SparkSession, name: str) -> str:
+    """A new store folder under the cluster's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/store/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def upsert_by_key(stored: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Insert new keys, update supplied columns of existing keys, keep the rest.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = hadoop_fs(spark, path)
+    return fs.exists(jpath)
 
-    Columns of ``stored`` that the batch does not supply keep their stored
-    values; batch columns new to the table are added (null for old rows).
-    """
-    if stored is None:
-        return batch
-    stored_cols = [c for c in stored.columns]
-    batch_cols = [c for c in batch.columns]
-    all_cols = keys + [c for c in stored_cols if c not in keys] + [
-        c for c in batch_cols if c not in keys and c not in stored_cols]
-    s = stored.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in stored_cols if c not in keys],
-                      F.lit(True).alias("__in_s"))
-    b = batch.select(*keys, *[F.col(c).alias(f"__b_{c}") for c in batch_cols if c not in keys],
-                     F.lit(True).alias("__in_b"))
-    j = s.join(b, keys, "full_outer")
-    exprs = []
-    for c in all_cols:
-        if c in keys:
-            exprs.append(F.col(c))
-        elif c in batch_cols and c in stored_cols:
-            exprs.append(F.when(F.col("__in_b"), F.col(f"__b_{c}"))
-                         .otherwise(F.col(f"__s_{c}")).alias(c))
-        elif c in batch_cols:
-            exprs.append(F.col(f"__b_{c}").alias(c))
-        else:
-            exprs.append(F.col(f"__s_{c}").alias(c))
-    return j.select(*exprs)
 
-
-def replace_series(stored: DataFrame | None, batch: DataFrame, series_col: str) -> DataFrame:
-    """Delete every stored row of the batch's series, then insert the batch."""
-    if stored is None:
-        return batch
-    touched = batch.select(series_col).distinct()
-    kept = stored.join(touched, series_col, "left_anti")
-    return kept.unionByName(batch, allowMissingColumns=True)
+def next_free_version(spark: SparkSession, root: str) -> int:
+    """The next snapshot's number; what a stopped write left behind keeps its own."""
+    version = (current_version(spark, root) or 0) + 1
+    while path_exists(spark, snapshot_path(root, version)):
+        version += 1
+    return version
 
 
 def evolve_schema(df: DataFrame, target: StructType) -> DataFrame:
