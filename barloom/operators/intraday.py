@@ -160,3 +160,14 @@ def volume_feature_summary(bars: DataFrame, p: IntradayParams = IntradayParams()
         F.max("vol_ratio").alias("max_vol_ratio"),
         F.count_if(F.col("vol_ratio") >= p.high_ratio).alias("high_ratio_bars"),
         F.avg("atr").alias("mean_atr"))
+
+
+def one_clean_bar(bars: DataFrame) -> DataFrame:
+    """Complete bars only, one per symbol and time, so that a few bad bars don't cost a symbol.
+
+    Null and NaN both count as missing. Of several complete bars the one with the highest close
+    stays whole; ties go to the highest high, then low, open and volume.
+    """
+    order = ["close", "high", "low", "open", "volume"]
+    best = bars.dropna(subset=order).groupBy("symbol", "date").agg(F.max(F.struct(*order)).alias("b"))
+    return best.select("symbol", "date", *[f"b.{c}" for c in ("open", "high", "low", "close", "volume")])

@@ -51,16 +51,8 @@ class SetupParams:
 
 
 def clean_bars(bars: DataFrame) -> DataFrame:
-    """Bars with all of OHLCV present, one per (symbol, time).
-
-    A repeated timestamp keeps the row with the highest close, then volume,
-    so the choice does not depend on input order.
-    """
-    full = bars.dropna(subset=["open", "high", "low", "close", "volume"])
-    w = Window.partitionBy("symbol", "date").orderBy(F.col("close").desc(), F.col("volume").desc(),
-                                                     F.col("open").desc())
-    return (full.withColumn("__k", F.row_number().over(w)).where("__k = 1").drop("__k")
-                .withColumn("volume", F.col("volume").cast("double")))
+    """Bars with all of OHLCV present, one per (symbol, time), with the volume as a double."""
+    return ix.one_clean_bar(bars).withColumn("volume", F.col("volume").cast("double"))
 
 
 def bar_features(bars: DataFrame, p: SetupParams = SetupParams()) -> DataFrame:

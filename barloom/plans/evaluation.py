@@ -46,6 +46,11 @@ def evaluate_all_models(spark: SparkSession, folder: str) -> DataFrame:
                                   direction_metrics(spark, folder), _runs(spark, folder))
 
 
+def interval_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How often actual prices fell inside the logged 80% and 95% intervals."""
+    return ev.interval_calibration(_preds(spark, folder), _runs(spark, folder))
+
+
 def prediction_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return ev.prediction_coverage(_preds(spark, folder), _runs(spark, folder),
                                   _pairs(spark, folder))
@@ -171,3 +176,14 @@ UNION ALL
 SELECT 'direction', run_id, t.tier, t.family, unique_id, model, NULL, NULL, NULL, NULL, rows,
   long_accuracy, long_precision, long_recall, long_signal_rate
 FROM dm LEFT JOIN tags t USING (run_id)"""
+
+INTERVAL_CALIBRATION_SQL = """WITH one AS (
+  SELECT DISTINCT ON (run_id, unique_id, ds, model) * FROM run_predictions WHERE split = 'test'
+  AND run_id IN (SELECT run_id FROM tracking_runs WHERE status = 'FINISHED')
+), levels AS (
+  SELECT run_id, unique_id, model, 80 AS level, y, lo_80 AS lo, hi_80 AS hi FROM one
+  UNION ALL SELECT run_id, unique_id, model, 95, y, lo_95, hi_95 FROM one
+)
+SELECT run_id, unique_id, model, level, count(*) AS rows,
+  avg(CASE WHEN y BETWEEN lo AND hi THEN 1.0 ELSE 0.0 END) AS coverage, avg(hi - lo) AS mean_width
+FROM levels WHERE y + lo + hi IS NOT NULL GROUP BY ALL"""

@@ -7,13 +7,17 @@ joined to model features), split per series into training rows and the last
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators import features as feat
-from barloom.operators import pooled, series_models, splits, tuning
+from barloom.operators import next_day, pooled, series_models, splits, tuning
+from barloom.operators.silver import BAR_COLUMNS
 from barloom.plans import features as feature_jobs
+from barloom.plans.bars import default_as_of, silver_daily, silver_weekly
 from barloom.session import materialize
+from barloom.sources.store import fresh_store_root
 
 H = 120
 N_WINDOWS = 5
@@ -25,6 +29,30 @@ def split_frame(spark: SparkSession, folder: str, tier: str = "tier1", h: int =
     return materialize(splits.holdout_split(frame, h))
 
 
+def next_day_forecast(spark: SparkSession, folder: str, tier: str = "tier1", root: str | None = None) -> DataFrame:
+    """Forecast the close of the day after each series ends, the forecast that users act on.
+
+    A model is fitted on the whole history and stored under ``root``; the forecast comes from the
+    stored one. Its regressors are those that a bar on that day would have.
+    """
+    root, columns = root or fresh_store_root(spark, "next_day"), feat.tier_columns(tier)
+    as_of = default_as_of(spark, folder)
+    silver = materialize(silver_daily(spark, folder).select(*BAR_COLUMNS))
+    weekly = materialize(silver_weekly(spark, folder))
+    closes = materialize(feat.close_dataset(silver, as_of))
+    training = feat.training_dataset(closes, feat.model_features(silver, weekly, as_of), tier)
+    model = next_day.fit_next_day(materialize(training), columns)
+    if model is not None:
+        model.write().save(f"{root}/model")
+        model = PipelineModel.load(f"{root}/model")
+    ends = next_day.series_ends(closes)
+    ahead = ends.select(F.col("unique_id").alias("symbol"), F.col("ds").alias("date"))
+    known = feat.model_features(silver.unionByName(ahead, allowMissingColumns=True), weekly, as_of, complete_only=False)
+    known = known.join(ahead, ["symbol", "date"], "left_semi").select(
+        F.col("symbol").alias("unique_id"), F.col("date").alias("ds"), *columns)
+    return next_day.forecast_next_day(ends, known, columns, model)
+
+
 def target_lags(spark: SparkSession, folder: str, lags=(1, 7)) -> DataFrame:
     frame = feature_jobs.training_dataset(spark, folder)
     return pooled.target_lags(frame, lags).select(

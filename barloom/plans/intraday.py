@@ -21,6 +21,11 @@ def completeness_report(spark: SparkSession, folder: str) -> DataFrame:
     return ix.completeness_report(_bars(spark, folder))
 
 
+def intraday_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """One complete bar per symbol and time."""
+    return ix.one_clean_bar(landed.read_intraday_bars(spark, folder))
+
+
 def complete_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return _complete(spark, folder).select("symbol", "date", "close")
 
@@ -207,3 +212,8 @@ FROM vprof QUALIFY rank <= 5"""
 ATTACH_VOLUME_PROFILE_SQL = _INTRADAY_CTES + """
 SELECT b.symbol, b.date, b.bin, p.share, p.delta_ratio, v.in_value_area, v.is_poc
 FROM binned b LEFT JOIN vprof p USING (symbol, bin) LEFT JOIN va v USING (symbol, bin)"""
+
+INTRADAY_CLEANING_SQL = """SELECT * FROM intraday_bars
+WHERE open + high + low + close IS NOT NULL AND NOT isnan(open + high + low + close) AND volume IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, date
+  ORDER BY close DESC, high DESC, low DESC, open DESC, volume DESC) = 1"""

@@ -127,6 +127,11 @@ def trade_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return trading.trade_ledger(_sized(spark, folder))
 
 
+def ledger_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades, wins, total profit and mean return per symbol and strategy."""
+    return trading.ledger_summary(trade_ledger(spark, folder))
+
+
 def equity_curve(spark: SparkSession, folder: str) -> DataFrame:
     sized = _sized(spark, folder)
     return trading.equity_curve(trading.trade_ledger(sized), sized)
