@@ -6,20 +6,21 @@ Two building blocks shared by the gap-fill, target-exit and trade jobs:
     For each event (a bar number and a price level), the first *later* bar of
     the same symbol whose low falls to the level (side ``down``) or whose high
     rises to it (side ``up``).  A plain join of events to all later bars costs
-    events x bars per symbol.  Instead bars are cut into fixed blocks with
-    their min low and max high; an event joins the block summaries to find
-    the first later block that can hold a hit, then searches only its own
-    block and that one, both by equi-joins on ``(symbol, block)``.
+    events x bars per symbol.  Instead bars form blocks, and blocks form larger
+    blocks, each with its extreme prices.  An event looks at the rest of its own
+    block on every level, takes the nearest block that can hold a hit and goes
+    down into it, so it meets a fixed number of rows on each level.
 
 ``accept_chain``
     Keeps one live event at a time per group: an event is taken only after
-    the previous taken event has exited.  The fold runs JVM-side with the
-    ``aggregate`` higher-order function over the group's sorted event list;
-    a group is one symbol's events of one kind, bounded by its bar count.
+    the previous taken event has exited.  One pass over a group's sorted events
+    carries the last exit; a group is one symbol's events of one kind, bounded
+    by its bar count.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +39,27 @@ def _hits(side: Column, level: Column, low: Column, high: Column) -> Column:
              .when(side == "above", low > level).otherwise(high < level))
 
 
+def range_tree(bars: DataFrame, key: str, low: str, high: str, block: int, levels: int) -> DataFrame:
+    """Bars and blocks of them, blocks of blocks and so on, with the extremes of their prices.
+
+    Level 0 holds the bars. A node's ``up`` is the number of its block one level higher; at the
+    top level all nodes of a symbol stand together.
+    """
+    node = bars.select(F.col(key).alias("k"), F.lit(0).alias("level"), F.col("rn").cast("long").alias("node"),
+                       F.col(low).alias("low"), F.col(high).alias("high"),
+                       F.col(low).alias("top_low"), F.col(high).alias("least_high"))
+    tree = node
+    for level in range(1, levels):
+        node = node.groupBy("k", F.lit(level).alias("level"), F.floor(F.col("node") / block).alias("node")).agg(
+            F.min("low").alias("low"), F.max("high").alias("high"),
+            F.max("top_low").alias("top_low"), F.min("least_high").alias("least_high"))
+        tree = tree.union(node)
+    up = F.when(F.col("level") < levels - 1, F.floor(F.col("node") / block)).otherwise(F.lit(0))
+    return tree.withColumn("up", up.cast("long"))
+
+
 def first_hit(events: DataFrame, bars: DataFrame, key: str = "symbol", block: int = 64,
-              low: str = "low", high: str = "high") -> DataFrame:
+              low: str = "low", high: str = "high", levels: int = 3) -> DataFrame:
     """Append ``hit_rn`` to events ``(key, rn, side, level, ...)``.
 
     ``bars`` holds ``(key, rn, low, high)``.  ``hit_rn`` is the smallest bar
@@ -48,36 +68,31 @@ def first_hit(events: DataFrame, bars: DataFrame, key: str = "symbol", block: in
     ``high < level`` (side ``below``); null when none or when ``level`` is null.
     Events are identified by ``(key, rn, side, level)``.
     """
-    b = (bars.select(F.col(key).alias("k"), F.col("rn").alias("b_rn"),
-                     F.col(low).alias("b_low"), F.col(high).alias("b_high"))
-             .withColumn("b_blk", F.floor(F.col("b_rn") / block)))
-    summary = b.groupBy("k", "b_blk").agg(F.min("b_low").alias("s_low"),
-                                         F.max("b_high").alias("s_high"),
-                                         F.max("b_low").alias("s_low_max"),
-                                         F.min("b_high").alias("s_high_min"))
-    # A block can hold a hit when its best bar for the side meets the level.
-    blk_low = F.when(F.col("e_side") == "above", F.col("s_low_max")).otherwise(F.col("s_low"))
-    blk_high = F.when(F.col("e_side") == "below", F.col("s_high_min")).otherwise(F.col("s_high"))
-    ev = (events.select(F.col(key).alias("k"), F.col("rn").alias("e_rn"),
-                        F.col("side").alias("e_side"), F.col("level").alias("e_level"))
-                .where(F.col("e_level").isNotNull())
-                .withColumn("e_blk", F.floor(F.col("e_rn") / block)))
     ids = ["k", "e_rn", "e_side", "e_level"]
-
-    own = (ev.join(b, (ev.k == b.k) & (b.b_blk == ev.e_blk) & (b.b_rn > ev.e_rn)
-                   & _hits(ev.e_side, ev.e_level, b.b_low, b.b_high))
-             .groupBy(ev.k, ev.e_rn, ev.e_side, ev.e_level).agg(F.min("b_rn").alias("own_hit")))
-    later_blk = (ev.join(summary, (ev.k == summary.k) & (summary.b_blk > ev.e_blk)
-                         & _hits(ev.e_side, ev.e_level, blk_low, blk_high))
-                   .groupBy(ev.k, ev.e_rn, ev.e_side, ev.e_level)
-                   .agg(F.min("b_blk").alias("hit_blk")))
-    later = (later_blk.join(b, (later_blk.k == b.k) & (b.b_blk == later_blk.hit_blk)
-                            & _hits(later_blk.e_side, later_blk.e_level, b.b_low, b.b_high))
-               .groupBy(later_blk.k, later_blk.e_rn, later_blk.e_side, later_blk.e_level)
-               .agg(F.min("b_rn").alias("later_hit")))
-    found = (own.join(later, ids, "full")
-                .select(*ids, F.coalesce("own_hit", "later_hit").alias("hit_rn")))
-    found = found.withColumnsRenamed({"k": key, "e_rn": "rn", "e_side": "side", "e_level": "level"})
+    tree = range_tree(bars, key, low, high, block, levels)
+    reached = _hits(F.col("e_side"), F.col("e_level"),
+                    F.when(F.col("e_side") == "above", F.col("top_low")).otherwise(F.col("low")),
+                    F.when(F.col("e_side") == "below", F.col("least_high")).otherwise(F.col("high")))
+    # On every level an event looks at the rest of the block it stands in; the lowest level
+    # with a hit is the nearest.
+    own = [F.floor(F.col("rn") / block ** level).cast("long") for level in range(levels)]
+    steps = F.array(*[F.struct(F.lit(level).alias("level"), own[level].alias("after"),
+                               (own[level + 1] if level < levels - 1 else F.lit(0).cast("long")).alias("up"))
+                      for level in range(levels)])
+    wanted = (events.where(F.col("level").isNotNull())
+              .select(F.col(key).alias("k"), F.col("rn").alias("e_rn"), F.col("side").alias("e_side"),
+                      F.col("level").alias("e_level"), steps.alias("steps")).distinct()
+              .select(*ids, F.inline("steps")))
+    found = (wanted.join(tree, ["k", "level", "up"]).where((F.col("node") > F.col("after")) & reached)
+             .groupBy(*ids).agg(F.min(F.struct("level", "node")).alias("n")).select(*ids, "n.level", "n.node"))
+    for level in range(levels - 1, 0, -1):  # go down into the block that was found
+        inside = (found.where(F.col("level") == level).select(*ids, F.col("node").alias("up"))
+                  .join(tree.where(F.col("level") == level - 1).drop("level"), ["k", "up"]).where(reached)
+                  .groupBy(*ids).agg(F.min("node").alias("node"))
+                  .select(*ids, F.lit(level - 1).alias("level"), "node"))
+        found = found.where(F.col("level") < level).unionByName(inside)
+    found = found.select(F.col("k").alias(key), F.col("e_rn").alias("rn"), F.col("e_side").alias("side"),
+                         F.col("e_level").alias("level"), F.col("node").alias("hit_rn"))
     return events.join(found, [key, "rn", "side", "level"], "left")
 
 
@@ -94,18 +109,17 @@ def accept_chain(events: DataFrame, group: list[str], exit_col: str = "exit_rn")
     ``events`` holds ``(*group, rn, exit_col)``; a null exit means the event
     never exits, so nothing after it is kept.  Returns the kept rows.
     """
-    item = F.struct(F.col("rn").alias("rn"),
-                    F.coalesce(F.col(exit_col), F.lit(NEVER)).cast("long").alias("x"))
-    grouped = events.groupBy(*group).agg(F.array_sort(F.collect_list(item)).alias("evs"))
-    start = F.struct(F.lit(-1).cast("long").alias("last"),
-                     F.array().cast("array<long>").alias("kept"))
-    kept = F.aggregate(
-        "evs", start,
-        lambda s, e: F.when(e["rn"] > s["last"],
-                            F.struct(e["x"].alias("last"),
-                                     F.concat(s["kept"], F.array(e["rn"].cast("long"))).alias("kept")))
-                      .otherwise(s))
-    chosen = grouped.select(*group, F.explode(kept["kept"]).alias("rn"))
+    def keep(rows: pd.DataFrame) -> pd.DataFrame:
+        kept, busy_until = [], -1
+        for rn, free in rows[["rn", "free"]].sort_values(["rn", "free"]).itertuples(index=False):
+            if rn > busy_until:
+                kept.append(rn)
+                busy_until = free
+        return pd.DataFrame({**{c: rows[c].iloc[0] for c in group}, "rn": kept})[[*group, "rn"]]
+
+    rows = events.select(*group, F.col("rn").cast("long").alias("rn"),
+                         F.coalesce(F.col(exit_col), F.lit(NEVER)).cast("long").alias("free"))
+    chosen = rows.groupBy(*group).applyInPandas(keep, rows.drop("free").schema)
     return events.join(chosen, [*group, "rn"], "left_semi")
 
 

@@ -178,8 +178,7 @@ def detect_setups(bars: DataFrame, p: SetupParams = SetupParams()) -> DataFrame:
                                     F.min(F.when(momentum, F.col("bar_rn"))).alias("momentum_rn"))
     c = c.join(entries, ids).withColumn("entry_rn", F.coalesce("sweep_rn", "momentum_rn")).where(
         F.col("entry_rn").isNotNull() & (F.col("update_volume_ratio") >= p.update_ratio))
-    c = c.withColumn("entry_type", F.when(F.col("sweep_rn").isNotNull(), "micro_sweep_reclaim")
-                     .otherwise("higher_low_momentum"))
+    c = c.withColumn("trigger", F.when(F.col("sweep_rn").isNotNull(), "sweep").otherwise("momentum"))
     at_entry = b.select("symbol", F.col("rn").alias("entry_rn"), F.col("close").alias("entry_price"),
                         F.coalesce("atr", F.lit(0.0)).alias("atr_at_entry"))
     c = c.join(at_entry, ["symbol", "entry_rn"])
@@ -207,45 +206,47 @@ def detect_setups(bars: DataFrame, p: SetupParams = SetupParams()) -> DataFrame:
     stop_first = F.col("stop_rn").isNotNull() & (F.col("target_rn").isNull()
                                                   | (F.col("stop_rn") < F.col("target_rn")))
     c = (c.withColumn("exit_rn", F.when(stop_first, F.col("stop_rn")).otherwise(F.col("target_rn")))
-          .withColumn("exit_reason", F.when(stop_first, "structure_close_below_stop")
-                      .when(F.col("target_rn").isNotNull(), "target_hit").otherwise("open")))
+          .withColumn("outcome", F.when(stop_first, "stop")
+                      .when(F.col("target_rn").isNotNull(), "target").otherwise("open")))
     kept = events.accept_chain(
         c.withColumn("rn", F.col("dip_rn")).withColumn("__busy", F.coalesce("exit_rn", "entry_rn")),
         ["symbol"], "__busy")
-    times = b.select("symbol", "rn", "date")
-
-    def at(col: str, name: str):
-        return times.select("symbol", F.col("rn").alias(col), F.col("date").alias(name))
-
-    out = kept
-    for col, name in (("prev_high_rn", "previous_high_time"), ("dip_rn", "global_dip_time"),
-                      ("break_rn", "update_high_time"), ("hl_rn", "higher_low_time"),
-                      ("entry_rn", "entry_time")):
-        out = out.join(at(col, name), ["symbol", col], "left")
-    out = out.join(at("exit_rn", "exit_time"), ["symbol", "exit_rn"], "left")
-    setup_id = F.row_number().over(Window.partitionBy("symbol").orderBy("entry_rn"))
+    # Look up the time of each bar that the setup names, all in one join.
+    named = {"peak": "prev_high_rn", "dip": "dip_rn", "breakout": "break_rn", "retest": "hl_rn",
+             "entry": "entry_rn", "exit": "exit_rn"}
+    points = kept.select(*ids, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col(rn).alias("rn")) for name, rn in named.items()])).alias("p"))
+    times = points.select(*ids, "p.name", "p.rn").join(b.select("symbol", "rn", "date"), ["symbol", "rn"]).groupBy(
+        *ids).agg(F.map_from_entries(F.collect_list(F.struct("name", "date"))).alias("at"))
+    out = kept.join(times, ids)
+
+    def point(name: str, price: str):
+        return F.struct(F.col("at")[name].alias("time"), F.col(price).alias("price"))
+
+    number = F.row_number().over(Window.partitionBy("symbol").orderBy("entry_rn"))
     return out.select(
-        "symbol", setup_id.alias("setup_id"), "entry_type", "previous_high_time", "prev_high",
-        "global_dip_time", F.col("dip").alias("global_dip"), "update_high_time",
-        F.col("break_high").alias("update_high"), "higher_low_time", "higher_low", "entry_time",
-        "entry_price", "stop_level", "target_level", "exit_time", "exit_reason",
-        "update_volume_ratio", "absorption_volume_ratio", "absorption_wick_ratio",
-        "absorption_confirmed", "volume_profile_confirmed", "liquidity_confirmed",
-        "profile_poc_price", "profile_value_area_low", "profile_value_area_high",
-        "cost_zone_volume_share", "cost_zone_delta_ratio")
+        "symbol", number.alias("setup_id"),
+        F.struct(*[point(name, price).alias(name) for name, price in (
+            ("peak", "prev_high"), ("dip", "dip"), ("breakout", "break_high"), ("retest", "higher_low"))]).alias("swings"),
+        F.struct(F.col("at")["entry"].alias("time"), F.col("entry_price").alias("price"), "trigger").alias("entry"),
+        F.struct(F.col("stop_level").alias("stop"), F.col("target_level").alias("target")).alias("plan"),
+        F.struct(F.col("at")["exit"].alias("time"), "outcome").alias("exit"),
+        F.struct(F.col("update_volume_ratio").alias("breakout_volume"),
+                 F.struct(F.col("absorption_volume_ratio").alias("volume"), F.col("absorption_wick_ratio").alias("wick"),
+                          F.col("absorption_confirmed").alias("confirmed")).alias("absorption"),
+                 F.struct(F.col("profile_poc_price").alias("busiest_price"),
+                          F.col("cost_zone_volume_share").alias("zone_share"), F.col("cost_zone_delta_ratio").alias("zone_delta"),
+                          F.col("volume_profile_confirmed").alias("confirmed")).alias("profile")).alias("evidence"))
 
 
 def setup_summary(setups: DataFrame) -> DataFrame:
-    """Setups per symbol with mean reward to risk and entry and exit mix."""
-    rr = F.try_divide(F.col("target_level") - F.col("entry_price"),
-                      F.col("entry_price") - F.col("stop_level"))
+    """Setups per symbol with mean reward to risk, and how they were entered and ended."""
+    reward = F.try_divide(F.col("plan.target") - F.col("entry.price"), F.col("entry.price") - F.col("plan.stop"))
     return setups.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("setup_count"),
-        F.avg(rr).alias("mean_reward_to_risk"),
-        F.count_if(F.col("entry_type") == "micro_sweep_reclaim").alias("micro_sweep_entries"),
-        F.count_if(F.col("exit_reason") == "target_hit").alias("target_exits"),
-        F.count_if(F.col("exit_reason") == "structure_close_below_stop").alias("stop_exits"),
-        F.count_if("volume_profile_confirmed").alias("profile_confirmed"))
+        F.count(F.lit(1)).alias("setups"), F.avg(reward).alias("mean_reward_to_risk"),
+        F.count_if(F.col("entry.trigger") == "sweep").alias("entered_on_sweep"),
+        *[F.count_if(F.col("exit.outcome") == outcome).alias(outcome) for outcome in ("target", "stop", "open")],
+        F.count_if("evidence.profile.confirmed").alias("backed_by_profile"))
 
 
 def liquidity_position_size(setups: DataFrame, bars: DataFrame, capital: float = 100000.0,
@@ -253,8 +254,7 @@ def liquidity_position_size(setups: DataFrame, bars: DataFrame, capital: float =
     """Shares per setup entry from notional weights, a risk limit and a cash limit.
 
     A symbol's weight is its share of the summed mean notional (close times
-    volume) over all symbols, equal weights when that sum is 0.  The weights
-    table has one row per symbol and is broadcast.
+    volume) over all symbols, equal weights when that sum is 0.
     """
     notional = clean_bars(bars).groupBy("symbol").agg(
         F.avg(F.col("close") * F.col("volume")).alias("mean_notional"))
@@ -264,7 +264,9 @@ def liquidity_position_size(setups: DataFrame, bars: DataFrame, capital: float =
         weights = notional.select("symbol", (F.col("mean_notional") / F.lit(total)).alias("weight"))
     else:
         weights = notional.select("symbol", F.lit(1.0 / max(n, 1)).alias("weight"))
-    s = setups.join(F.broadcast(weights), "symbol", "left")
+    s = setups.select("symbol", "setup_id", F.col("entry.time").alias("entry_time"),
+                      F.col("entry.price").alias("entry_price"), F.col("plan.stop").alias("stop_level")
+                      ).join(weights, "symbol", "left")
     dist = F.greatest(F.col("entry_price") - F.col("stop_level"), F.col("entry_price") * min_stop_share)
     by_risk = F.floor(F.try_divide(F.lit(capital * risk_fraction) * F.col("weight"), dist))
     by_cash = F.floor(F.try_divide(F.lit(capital) * F.col("weight"), F.col("entry_price")))

@@ -22,11 +22,9 @@ def test_trades_and_setups_never_overlap(spark, odd_dir):
     for _, g in ledger.groupby(["symbol", "strategy"]):
         g = g.sort_values("entry_rn")
         assert (g["entry_rn"].iloc[1:].to_numpy() > g["close_rn"].iloc[:-1].to_numpy()).all()
-    found = setups.detect_setups(spark, odd_dir).toPandas()
-    for _, g in found.groupby("symbol"):
-        g = g.sort_values("entry_time")
-        ends = g["exit_time"].fillna(g["entry_time"]).to_numpy()
-        assert (g["global_dip_time"].iloc[1:].to_numpy() > ends[:-1]).all()
+    found = setups.detect_setups(spark, odd_dir).orderBy("symbol", "entry.time").collect()
+    for before, after in zip(found, found[1:]):
+        assert after.symbol != before.symbol or after.swings.dip.time > (before.exit.time or before.entry.time)
 
 
 def test_forecasts_are_finite_or_absent(spark, odd_dir):
