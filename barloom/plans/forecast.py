@@ -112,17 +112,19 @@ MATRIX = [(t, fam) for t in ("tier1", "tier2", "tier3")
          [(t, "cascade") for t in ("tier4", "tier5", "tier6")]
 
 
-def forecast_matrix(spark: SparkSession, folder: str, pairs=None, parallelism: int = 6) -> DataFrame:
+def forecast_matrix(spark: SparkSession, folder: str, pairs=None, parallelism: int = 6,
+                    root: str | None = None) -> DataFrame:
     """Forecasts of every tier and family pair, tagged for the leaderboard.
 
     Model fits happen while each pair's plan is built; pairs are built on a
-    few driver threads so their Spark jobs run side by side.
+    few driver threads so their Spark jobs run side by side.  Fitted tree models
+    are stored under ``root``, in a folder for each tier.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     from barloom.plans import cascade as cascade_jobs
 
-    pairs = list(pairs or MATRIX)
+    pairs, root = list(pairs or MATRIX), root or fresh_store_root(spark, "forecast_matrix")
     splits_by_tier = {t: split_frame(spark, folder, t) for t in sorted({t for t, _ in pairs})}
 
     def build(pair):
@@ -131,7 +133,8 @@ def forecast_matrix(spark: SparkSession, folder: str, pairs=None, parallelism: i
         regs = feat.tier_columns(tier)
         if family == "pooled":
             fc = pooled.ridge_forecast(split, regs).unionByName(
-                pooled.forest_forecast(split, regs)).unionByName(pooled.boosted_forecast(split, regs))
+                pooled.forest_forecast(split, regs, models=f"{root}/{tier}")).unionByName(
+                pooled.boosted_forecast(split, regs, models=f"{root}/{tier}"))
         elif family == "per_series":
             fc = (series_models.autoregressive_forecast(split, regs)
                   .unionByName(series_models.ets_forecast(split))
