@@ -11,6 +11,9 @@ these: sets linked with the leader are in one component already, and for the res
 overlaps bound the unknown ones. A second bound comes from signatures, which hold for every
 slot whether an odd number of the set's shingles fall on it: each slot that differs is a
 shingle that the sets don't share. Only pairs that this leaves open are compared themselves.
+
+Sets are large, so only their names, sizes and signatures are stored. The shingles of sets in open
+pairs are made again from the texts, and no other sets are shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.components import connected_components
-from barloom.llm.texts import map_rows, read_documents
+from barloom.llm.texts import map_rows, parts_by_size, read_documents
 from barloom.session import materialize
 
 WORDS = 5
@@ -37,6 +40,11 @@ COUNTERS = 1 << 19
 BUCKET_DOCUMENTS, GROUP_SETS = 5000, 1000
 #: Slots of a signature, 64 to a number.
 SLOTS = 512
+#: Bits of the filter that tells documents whose sets are needed. Where it fills up, more sets than
+#: needed are shuffled, and a join leaves the others out.
+FILTER_BITS = 1 << 23
+#: Bytes of each shingle's hash that are compared.
+COMPARED = 6
 POSTING = np.dtype([("shingle", "<u8"), ("set", "<i8"), ("size", "<u4")])
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                               0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -143,24 +151,60 @@ def index_lists(docs: DataFrame, buckets: int) -> DataFrame:
         .dropDuplicates(["list", "member"])
 
 
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def packed(shingles: np.ndarray) -> bytes:
+    """The leading bytes of sorted hashes, which are sorted as well."""
+    return (shingles >> np.uint64(64 - 8 * COMPARED)).astype("<u8").view("u1").reshape(-1, 8)[:, :COMPARED].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // COMPARED, 8), "u1")
+    wide[:, :COMPARED] = np.frombuffer(data, "u1").reshape(-1, COMPARED)
+    return wide.view("<u8").ravel()
+
+
+def held_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id``, ``set`` and ``shingles`` of all documents in ``wanted``, and of a few others."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = wanted.select(slot.alias("slot")).groupBy((F.col("slot") / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, "<i8")
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    bits = docs.sparkSession.sparkContext.broadcast(np.unpackbits(table.view("u1"), bitorder="little").astype(bool))
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            needed = batch.filter(pa.array(bits.value[batch.column(2).to_numpy()]))
+            for part in parts_by_size(needed, 1 << 22):
+                sets = [shingle_set(text) for text in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([set_id(x) for x in sets], pa.int64()),
+                     pa.array([packed(x) for x in sets], pa.binary())], names=["doc_id", "set", "shingles"])
+
+    return docs.select("doc_id", "text", slot.alias("slot")).filter("doc_id IS NOT NULL").mapInArrow(
+        make, "doc_id long, set long, shingles binary")
+
+
+def compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Exact overlaps of pairs ``a``, ``b``: adds ``common`` and ``linked``.
 
     The second sets are brought to the first in groups of bounded size.
     """
-    pairs = pairs.select("a", "b").distinct()
+    pairs = materialize(pairs.select("a", "b").distinct())
+    used = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "doc_id"), "set")
+    # One document holds each set; equal ones that pass the filter by chance are left out here.
+    held = materialize(held_sets(docs, used)).join(used, ["doc_id", "set"], "left_semi").select("set", "shingles")
     groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("groups"))
-    first = groups.join(sets, F.col("a") == F.col("set")).select(
+    first = groups.join(held, F.col("a") == F.col("set")).select(
         F.col("a").alias("first"), F.col("shingles").alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
-    second = pairs.join(groups, "a").join(sets, F.col("b") == F.col("set")).select(
+    second = pairs.join(groups, "a").join(held, F.col("b") == F.col("set")).select(
         "a", F.pmod(F.xxhash64("b"), F.col("groups")).cast("int").alias("group"), "b", "shingles")
 
     def overlaps(left: pa.Table, right: pa.Table) -> pa.Table:
-        one = np.frombuffer(left["own"][0].as_py(), "<u8") if len(left) else np.empty(0, "u8")
+        one = unpacked(left["own"][0].as_py()) if len(left) else np.empty(0, "u8")
         common, linked = [], []
         for other in right["shingles"]:
-            two = np.frombuffer(other.as_py(), "<u8")
+            two = unpacked(other.as_py())
             both = len(np.intersect1d(one, two, assume_unique=True))
             common.append(both)
             linked.append(100 * both >= PERCENT * (len(one) + len(two) - both))
@@ -168,7 +212,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                          "linked": pa.array(linked, pa.bool_())})
 
     return first.groupBy("first", "part").cogroup(second.groupBy("a", "group")).applyInArrow(
-        overlaps, "a long, b long, common long, linked boolean")
+        overlaps, "a long, b long, common long, linked boolean").dropDuplicates(["a", "b"])
 
 
 def may_link(one: str, other: str, total: str) -> Column:
@@ -179,7 +223,7 @@ def may_link(one: str, other: str, total: str) -> Column:
 
 def pairs_with(lead: str, lists: DataFrame, sets: DataFrame) -> DataFrame:
     """``a``, the set in column ``lead``, and ``b``, a member of its list that it can be linked with."""
-    known = sets.select("set", "signature", F.expr("length(shingles) div 8").alias("n"))
+    known = sets.select("set", "signature", "n")
     pairs = lists.filter(F.col(lead) != F.col("member")).select(
         F.col(lead).alias("a"), F.col("member").alias("b")).distinct()
     return pairs.join(known.toDF("a", "own", "size"), "a").join(known.toDF("b", "other", "more"), "b") \
@@ -231,48 +275,38 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     def make():
         def row(doc_id, text):
             shingles = shingle_set(text)
-            return doc_id, len(shingles), set_id(shingles)
+            return doc_id, len(shingles), set_id(shingles), signature(shingles)
         return row
 
-    named = materialize(map_rows(docs, "doc_id long, n_shingles long, set long", ["doc_id", "text"], make))
-    classes = named.filter("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    named = materialize(map_rows(docs, "doc_id long, n_shingles long, set long, signature array<long>",
+                                 ["doc_id", "text"], make))
+    sets = materialize(named.filter("set IS NOT NULL").groupBy("set").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("signature").alias("signature")))
     lists = materialize(index_lists(docs, -(-named.count() // BUCKET_DOCUMENTS) or 1))
 
-    wanted = lists.select(F.col("member").alias("set")).distinct().join(classes, "set")
-    sets = materialize(held_sets(docs, wanted))
-    headed = materialize(compare(pairs_with("head", lists, sets), sets).filter("linked").select("a", "b"))
+    headed = materialize(compare(pairs_with("head", lists, sets), sets, docs).filter("linked").select("a", "b"))
     groups = connected_components(headed)
     lists = materialize(across_components(lists, groups))
-    led = materialize(compare(pairs_with("leader", lists, sets), sets))
+    led = materialize(compare(pairs_with("leader", lists, sets), sets, docs))
     groups = connected_components(led.filter("linked").select("a", "b").union(
         groups.select("id", "component")))
-    more = materialize(compare(open_pairs(lists, led, groups, sets), sets)).filter("linked")
+    more = materialize(compare(open_pairs(lists, led, groups, sets), sets, docs)).filter("linked")
     reached = connected_components(more.select("a", "b").union(groups.select("id", "component")))
 
-    labels = classes.join(reached, F.col("set") == F.col("id"), "left").select(
+    labels = sets.join(reached, F.col("set") == F.col("id"), "left").select(
         "set", "doc_id", F.coalesce("component", "set").alias("component"))
     smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(labels.join(smallest, "component").select("set", "component_id"), "set", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def held_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set``, its ``shingles`` and their ``signature``, read again from one document that has it."""
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-
-    def row(name, text):
-        shingles = shingle_set(text)
-        return (name, shingles.tobytes(), signature(shingles)) if set_id(shingles) == name else (None,) * 3
-
-    return map_rows(texts, "set long, shingles binary, signature array<long>", ["set", "text"], lambda: row) \
-        .filter("set IS NOT NULL")
-
-
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents with the smallest id of their component, with all their columns."""
     stays = similar_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keys = stays.select(F.col("doc_id").alias("stays")).distinct()
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("stays")), "left_semi")
+    # Rows travel as one struct, so that no column of theirs can clash with the join's.
+    rows = docs.select(F.struct("*").alias("row"))
+    keys = stays.select(F.struct(F.col("doc_id").alias("id")).alias("key")).distinct()
+    return rows.join(keys, F.col("row.doc_id").eqNullSafe(F.col("key.id")), "left_semi").select("row.*")
 
 
 def similarity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 
 from barloom.llm.shingle_join import one_of_each_group, similar_groups
 
-SCHEMA = "doc_id long, text string, component_id string, size int"
+SCHEMA = "doc_id long, text string, component_id string, stays int"
 
 
 def brute_force(rows):
