@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import evaluation as ev
+from barloom.session import materialize
 from barloom.sources import landed
 
 
@@ -61,7 +62,8 @@ def prediction_scale_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.best_model(regression_metrics(spark, folder))
+    # Scored once: the overall best is found by its exact error.
+    return ev.best_model(materialize(regression_metrics(spark, folder)))
 
 
 def latest_runs(spark: SparkSession, folder: str) -> DataFrame:

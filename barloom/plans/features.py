@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.calendar import day_start
 from barloom.operators import features as feat
 from barloom.operators import fills, splits
 from barloom.operators.silver import silver_cte
@@ -71,7 +72,9 @@ def fill_bars_before_lags(spark: SparkSession, folder: str) -> DataFrame:
         *[F.lag(c).over(w).alias(f"prev_{c}") for c in ["open", "high", "low", "volume"]],
         *feat.fourier_terms("date"),
         *feat.daily_lag_columns(w))
-    return feat.weekly_asof_join(daily, feat.weekly_lags(silver_weekly(spark, folder)))
+    # Filled days start at midnight, so weekly rows have to count from the start of their day.
+    weekly = feat.weekly_lags(silver_weekly(spark, folder)).withColumn("available_date", day_start("available_date"))
+    return feat.weekly_asof_join(daily, weekly)
 
 
 def holdout_split(spark: SparkSession, folder: str, h: int = 120) -> DataFrame:

@@ -94,7 +94,9 @@ class BarMergeStore:
                     judged = new.unionByName(landed.join(
                         beside.union(batches).distinct(), silver.BATCH, "left_semi"))
             accepted = silver.accepted_rows(judged)
-            quarantine = silver.validation_report(whole)
+            quarantine, earlier_rejects = silver.validation_report(whole), st.read_current(self.spark, self.quarantine_root)
+            if earlier_rejects is not None:  # a batch judged again counts as it stands now
+                quarantine = quarantine.unionByName(earlier_rejects.join(batches, silver.BATCH, "left_anti"))
             rows = accepted if stored is None else stored.select(
                 silver.BATCH, *silver.KEY, *silver.VALUES).unionByName(accepted)
             merged = silver.add_calendar_parts(silver.latest_per_key(rows)).select(
@@ -102,7 +104,7 @@ class BarMergeStore:
             version = self._next_version()
             merged.write.mode("errorifexists").parquet(st.snapshot_path(self.table_root, version))
             new.write.mode("errorifexists").parquet(st.snapshot_path(self.landed_root, version))
-            if quarantine.limit(1).count() > 0:
+            if earlier_rejects is not None or quarantine.limit(1).count() > 0:
                 st.write_snapshot(quarantine, self.quarantine_root)
             entries = batches.withColumn("version", F.lit(version))
             previous = log if log is not None else None
@@ -145,7 +147,8 @@ def incremental_silver(fetches: DataFrame, root: str, cutoff, groups: int = 3) -
             part = part.where(F.unix_micros(silver.BATCH) <= hi)
         store.merge(part)
         lo = hi
-    return store.table()
+    table = store.table()
+    return silver.silver_bars(fetches, keep_batch=True) if table is None else table  # empty without batches
 
 
 def start_merge_stream(spark: SparkSession, source_dir: str, schema, root: str,

@@ -3,7 +3,8 @@
 import datetime as dt
 
 from barloom.operators import silver
-from barloom.streaming.bar_merge import BarMergeStore
+from barloom.sources import store as st
+from barloom.streaming.bar_merge import BarMergeStore, incremental_silver
 
 T = dt.datetime
 SCHEMA = ("symbol string, date timestamp_ntz, open double, high double, low double, close double, "
@@ -35,3 +36,13 @@ def test_later_part_can_spoil_its_batch(spark, tmp_path):
         store.merge(spark.createDataFrame(part, SCHEMA))
     every = spark.createDataFrame(sum(parts, []), SCHEMA)
     assert closes(store.table()) == closes(silver.silver_bars(every)) == [(2, 10.0), (3, 11.0)]
+
+
+def test_rejected_batches_gather_and_an_empty_table_stays_empty(spark, tmp_path):
+    store = BarMergeStore(spark, str(tmp_path / "a"))
+    for part in ([bar(2, 10.0, 1, low=0.0)], [bar(3, 11.0, 2)], [bar(4, 12.0, 3, low=-1.0)]):
+        store.merge(spark.createDataFrame(part, SCHEMA))
+    rejects = st.read_current(spark, store.quarantine_root).collect()
+    assert sorted(r._ingested_at.day for r in rejects) == [1, 3]
+    none = incremental_silver(spark.createDataFrame([], SCHEMA), str(tmp_path / "b"), T(2024, 1, 1))
+    assert none.count() == 0 and "close" in none.columns
