@@ -15,8 +15,7 @@ minimum length, which then meet by themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.texts import map_batches, map_rows, read_documents
+from barloom.llm.texts import map_batches, map_rows, parts_by_size, read_documents
 from barloom.session import materialize
 
 LENGTH, ANCHOR = 100, 32
@@ -32,13 +31,15 @@ LENGTH, ANCHOR = 100, 32
 STRETCH = 1 << 18
 #: Pieces that share a bucket, and pieces of one anchor from which on they are cut into strings.
 BUCKET_PIECES, MANY_PIECES = 2_000, 2_000
+#: Bytes of text whose pieces a task holds at once, and of text whose pieces it cuts out at once.
+SEARCHED, CUT = 1 << 24, 1 << 22
 #: What is known of pieces: ``copy`` if an equal one stands earlier.
 FOUND = "anchor long, piece long, doc_id long, start int, end int, copy boolean"
 BYTES = np.random.default_rng(20).integers(1 << 63, size=256, dtype="u8") * np.uint64(2) + np.uint64(1)
 
 
-def anchors(data: bytes) -> Iterator[tuple[int, int, int]]:
-    """(anchor's hash, start, end) of each piece; every string of LENGTH bytes is in one."""
+def anchors(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Anchors' hashes, starts and ends of pieces; every string of LENGTH bytes is in one piece."""
     for at in range(0, max(0, len(data) - LENGTH + 1), STRETCH):
         part = data[at:at + STRETCH + LENGTH - 1]
         hashes, width = BYTES[np.frombuffer(part, "u1")], 1
@@ -57,8 +58,7 @@ def anchors(data: bytes) -> Iterator[tuple[int, int, int]]:
         chosen = (least & low).astype("i8")
         first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
         last = np.append(first[1:], len(chosen)) - 1
-        yield from zip(hashes[chosen[first]].view("i8").tolist(), (first + at).tolist(),
-                       (last + at + LENGTH).tolist())
+        yield hashes[chosen[first]].view("i8"), first + at, last + at + LENGTH
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -123,29 +123,59 @@ def shared_parts(ids: list[int], starts: list[int], pieces: list[bytes]
             yield int(run[0, 0]), int(run[0, 1]), int(run[-1, 1]) + LENGTH
 
 
-def first_of_batch(rows: list[tuple[int, int, int, int, int]]) -> Iterator[tuple]:
+def pieces_of(doc_id: int, data: bytes) -> Iterator[np.ndarray]:
+    """Anchor, hash, document, start and end of a text's pieces, one column each."""
+    for anchor, start, end in anchors(data):
+        piece = np.fromiter((xxhash.xxh3_64_intdigest(data[s:e]) for s, e in zip(start.tolist(), end.tolist())),
+                            "u8", len(start)).view("i8")
+        yield np.column_stack([anchor, piece, np.full(len(start), doc_id), start, end])
+
+
+def strings_of(doc_id: int, data: bytes, places: list[dict]) -> np.ndarray:
+    """Like ``pieces_of``, for all strings of LENGTH bytes in the pieces at ``places``."""
+    starts = np.unique(np.concatenate([np.arange(p["start"], p["end"] - LENGTH + 1) for p in places]))
+    digests = b"".join(xxhash.xxh3_128_digest(data[at:at + LENGTH]) for at in starts.tolist())
+    return np.column_stack([np.frombuffer(digests, "i8").reshape(-1, 2), np.full(len(starts), doc_id),
+                            starts, starts + LENGTH])
+
+
+def first_of_batch(rows: list[np.ndarray]) -> pa.RecordBatch:
     """Rows of FOUND: the first of equal pieces, and joined spans of the others.
 
     Most copies are settled here, before any shuffle, so that a passage in a large share of
     all documents sends few rows to the task that holds its anchor.
     """
-    if not rows:
-        return
-    anchor, piece, doc, start, end = np.array(rows, "i8").T
+    anchor, piece, doc, start, end = np.concatenate([np.empty((0, 5), "i8"), *rows]).T
     order = np.lexsort((start, doc, piece, anchor))
     anchor, piece, doc, start, end = (c[order] for c in (anchor, piece, doc, start, end))
-    new = np.append(True, (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1]))
-    yield from zip(*(c[new].tolist() for c in (anchor, piece, doc, start, end)), repeat(False))
+    new = np.append(True, (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1]))[:len(order)]
+    firsts = [c[new] for c in (anchor, piece, doc, start, end)]
     head = np.flatnonzero(new)[np.cumsum(new) - 1]
     later = (doc != doc[head]) | (start != start[head])  # not the same row of a repeated document
     doc, start, end = doc[later], start[later], end[later]
     order = np.lexsort((start, doc))
     doc, start, end = doc[order], start[order], end[order]
-    if len(doc):
-        begins = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]))
-        ends = np.append(begins[1:], True)
-        yield from zip(repeat(0), repeat(0), doc[begins].tolist(), start[begins].tolist(),
-                       end[ends].tolist(), repeat(True))
+    begins = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]))[:len(order)]
+    ends = np.append(begins[1:], True)[:len(order)]
+    none = np.zeros(begins.sum(), "i8")
+    copies = [none, none, doc[begins], start[begins], end[ends]]
+    columns = [np.concatenate(c) for c in zip(firsts, copies)]
+    copy = np.arange(len(columns[0])) >= len(firsts[0])
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c.astype(t.to_pandas_dtype()), t) for c, t in zip([*columns, copy], types)],
+        names=["anchor", "piece", "doc_id", "start", "end", "copy"])
+
+
+def find_pieces(docs: DataFrame, size: int, cut: Callable[..., Iterable[np.ndarray]]) -> DataFrame:
+    """Rows of FOUND for what ``cut`` makes of the rows of ``docs``, settled in parts of ``size`` bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts_by_size(batch, size):
+                yield first_of_batch([rows for doc_id, text, *places in zip(*part.columns) for rows in cut(
+                    doc_id.as_py(), (text.as_py() or "").encode(), *(p.as_py() for p in places))])
+
+    return docs.mapInArrow(run, FOUND)
 
 
 def marked_copies(found: DataFrame) -> DataFrame:
@@ -166,18 +196,7 @@ def marked_copies(found: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of bytes that also stand earlier; spans may overlap."""
-    def find():
-        def rows(ids, texts):
-            found = []
-            for doc_id, text in zip(ids, texts):
-                data = (text or "").encode()
-                for anchor, start, end in anchors(data):
-                    piece = xxhash.xxh3_64_intdigest(data[start:end]) - (1 << 63)
-                    found.append((anchor, piece, doc_id, start, end))
-            return first_of_batch(found)
-        return rows
-
-    marked = materialize(marked_copies(map_batches(docs, FOUND, ["doc_id", "text"], find)))
+    marked = materialize(marked_copies(find_pieces(docs.select("doc_id", "text"), SEARCHED, pieces_of)))
     few = marked.filter(~F.col("copy") & (F.col("pieces") <= MANY_PIECES))
     many = marked.filter(~F.col("copy") & (F.col("pieces") > MANY_PIECES))
     buckets = -(-few.count() // BUCKET_PIECES) or 1
@@ -200,22 +219,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return pa.table({n: pa.array(c, t) for n, c, t in zip(
             ("doc_id", "start", "end"), columns, (pa.int64(), pa.int32(), pa.int32()))})
 
-    def strings():
-        def rows(ids, texts, places):
-            found = []
-            for doc_id, text, wanted in zip(ids, texts, places):
-                data = (text or "").encode()
-                for at in {i for p in wanted for i in range(p["start"], p["end"] - LENGTH + 1)}:
-                    string = xxhash.xxh3_128_intdigest(data[at:at + LENGTH])
-                    found.append(((string >> 64) - (1 << 63), (string & (1 << 64) - 1) - (1 << 63),
-                                  doc_id, at, at + LENGTH))
-            return first_of_batch(found)
-        return rows
-
     wanted = ["doc_id", "text", "places"]
-    parts = map_batches(with_texts(few), "bucket long, doc_id long, start int, piece binary", wanted, cut
+    parts = map_batches(with_texts(few), "bucket long, doc_id long, start int, piece binary", wanted, cut, CUT
                         ).groupBy("bucket").applyInArrow(compare, "doc_id long, start int, end int")
-    alone = marked_copies(map_batches(with_texts(many), FOUND, wanted, strings))
+    alone = marked_copies(find_pieces(with_texts(many).select(wanted), CUT, lambda *row: [strings_of(*row)]))
     return marked.filter("copy").union(alone.filter("copy")).select("doc_id", "start", "end").union(parts)
 
 

@@ -28,15 +28,18 @@ def map_rows(df: DataFrame, schema: str, columns: list[str],
 
 
 def map_batches(df: DataFrame, schema: str, columns: list[str],
-                make: Callable[[], Callable[..., Iterable[tuple]]]) -> DataFrame:
-    """Like ``map_rows``, for functions from whole columns to any number of rows."""
+                make: Callable[[], Callable[..., Iterable[tuple]]], size: int | None = None) -> DataFrame:
+    """Like ``map_rows``, for functions from whole columns to any number of rows.
+
+    With ``size``, batches are cut into parts of about so many bytes first.
+    """
     spark_schema = _parse_datatype_string(schema)
     assert isinstance(spark_schema, StructType)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows_of = make()
-        for batch in batches:
+        for batch in (part for whole in batches for part in (parts_by_size(whole, size) if size else [whole])):
             rows = list(rows_of(*(column.to_pylist() for column in batch.columns)))
             values = zip(*rows) if rows else [[] for _ in arrow_schema]
             yield pa.RecordBatch.from_arrays(
