@@ -26,12 +26,19 @@ LARGE_GROUPS = 1000
 def open_index(spark: SparkSession, location: str, buckets: int | None = None) -> str:
     """The name of the index table at ``location``, made if there is none.
 
-    ``buckets`` has to be the number the index was made with. It defaults to the number of
-    shuffle partitions, for then a batch's groups are dealt out as the index is and every
-    task appends one file.
+    ``buckets`` counts for a new index only and is stored beside it, at ``location``-layout;
+    an index that exists is read by its own number. It defaults to the number of shuffle
+    partitions, for then a batch's groups are dealt out as the index is and every task
+    appends one file.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"digest_index_{md5(location.encode()).hexdigest()}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name}_layout (buckets INT) USING parquet "
+              f"LOCATION '{location}-layout'")
+    if stored := spark.table(f"{name}_layout").first():
+        buckets = stored["buckets"]
+    else:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.createDataFrame([(buckets,)], "buckets int").write.insertInto(f"{name}_layout")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT, "
               f"group_size BIGINT) USING parquet CLUSTERED BY (digest) SORTED BY (digest) "
               f"INTO {buckets} BUCKETS LOCATION '{location}'")

@@ -1,8 +1,10 @@
+import uuid
 from collections import defaultdict
 from hashlib import sha256
 
 from barloom.llm import exact_dedup
-from barloom.llm.exact_dedup import drop_duplicates, find_duplicates, new_index
+from barloom.llm.exact_dedup import drop_duplicates, find_duplicates, new_index, open_index
+from barloom.session import checkpoint_root
 
 COLUMNS = "doc_id long, text string, digest string, keep_id string"
 
@@ -35,6 +37,18 @@ def test_later_batches_give_way_to_the_index_and_can_be_repeated(spark):
     assert spark.table(index).count() == 3
 
 
+def test_reopened_index_keeps_its_number_of_buckets(spark):
+    location = f"{checkpoint_root(spark)}/reopened-{uuid.uuid4().hex}"
+    rows = [(i, f"text {i}") for i in range(100)]
+    name = open_index(spark, location, 16)
+    find_duplicates(frame(spark, rows), name).collect()
+    for table in (name, f"{name}_layout"):  # as in another session; the files stay
+        spark.sql(f"DROP TABLE {table}")
+    assert open_index(spark, location, 5) == name
+    got = find_duplicates(frame(spark, [(i + 1000, text) for i, text in rows]), name).collect()
+    assert len(got) == 100 and not any(r.kept for r in got)
+
+
 def test_small_batch_broadcasts_none_of_the_index_but_its_own(spark, monkeypatch):
     index, sent = new_index(spark), []
     find_duplicates(frame(spark, [(i, f"text {i}") for i in range(500)]), index).collect()
