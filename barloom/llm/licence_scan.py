@@ -10,6 +10,7 @@ it has that share; only runs around such sentences are looked at.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,40 +116,60 @@ def notice_finder(templates: list[tuple[str, str]] = TEMPLATES, threshold: float
     known = set().union(*(grams for _, grams in sets))
     share, ratio = threshold / (2 - threshold), (2 - threshold) / threshold
     most = ratio * max(len(grams) for _, grams in sets)
+    longest = ratio * max(len(WORD.findall(text)) for _, text in templates)
+    # The templates that a run of so many bigrams can match.
+    fitting = [[(name, grams) for name, grams in sets if size <= ratio * len(grams) and len(grams) <= ratio * size]
+               for size in range(int(most) + 1)]
 
     def find(text: str) -> list[tuple[int, int, str, float]]:
         sentences = [(m.start(), m.end(), bigrams(m[0])) for m in SENTENCE.finditer(text)]
         seeds = [i for i, (_, _, grams) in enumerate(sentences)
                  if grams and sum(g in known for g in grams) >= share * len(grams)]
         found: dict[tuple[int, int, str], float] = {}
-        starts = set()
+        starts, before = set(), -1
         for seed in seeds:  # a run with this seed starts here or at most its size before
             size, first = 0, seed
-            while first >= 0 and size <= most:
+            # From the seed before on, that one has reached at least as far.
+            while first > before and size <= most:
                 starts.add(first)
                 first -= 1
-                size += len(set(sentences[first][2]) & known) if first >= 0 else 0
-                if first >= 0 and not any(g in known for g in sentences[first][2]):
+                shared = len(known.intersection(sentences[first][2])) if first > before else 0
+                if not shared:
                     break  # a sentence that shares nothing only lowers the coefficient
+                size += shared
+            before = seed
         for begin in starts:
             run: set = set()
+            words, matches, end = 0, [], sentences[begin][1]
             for last in range(begin, len(sentences)):
-                run = run.union(sentences[last][2])
-                if len(run) > most:
+                grams = sentences[last][2]
+                words += len(grams) + 1
+                if words > longest and last > begin:
                     break
-                for name, grams in sets:
-                    if len(run) <= ratio * len(grams) and len(grams) <= ratio * len(run) \
-                            and (score := dice(run, grams)) >= threshold:
-                        place = sentences[begin][0], sentences[last][1], name
-                        found[place] = max(score, found.get(place, 0.0))
+                if not run.issuperset(grams):
+                    for name, score in matches:  # these bigrams match no further than here
+                        found[sentences[begin][0], end, name] = score
+                    run.update(grams)
+                    if len(run) > most:
+                        matches = []
+                        break
+                    best: dict[str, float] = {}
+                    for name, template in fitting[len(run)]:
+                        if (score := dice(run, template)) >= threshold:
+                            best[name] = max(score, best.get(name, 0.0))
+                    matches = list(best.items())
+                end = sentences[last][1]
+            for name, score in matches:
+                found[sentences[begin][0], end, name] = score
         # The best of overlapping notices stays; of equals the longer, then the first.
         chosen: list[tuple[int, int, str, float]] = []
         for (start, end, name), score in sorted(
                 found.items(), key=lambda f: (-f[1], f[0][0] - f[0][1], f[0])):
-            if all(end <= s or e <= start for s, e, _, _ in chosen):
-                chosen.append((start, end, name, score))
+            at = bisect_left(chosen, (end,))  # only the last one that starts before the end can overlap
+            if not at or chosen[at - 1][1] <= start:
+                chosen.insert(at, (start, end, name, score))
         notices: list[tuple[int, int, str, float]] = []
-        for start, end, name, score in sorted(chosen):
+        for start, end, name, score in chosen:
             if notices and notices[-1][2] == EXTENDED.get(name) and start - notices[-1][1] <= CLAUSE_GAP:
                 start, _, _, before = notices.pop()
                 score = max(score, before)
@@ -161,7 +182,8 @@ def notice_finder(templates: list[tuple[str, str]] = TEMPLATES, threshold: float
 def find_licences(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``notices``: an array of (start, end, licence, score), by place.
 
-    Places count code points of the text, ends are exclusive. Whole texts are searched. A
+    Places count code points of the text, ends are exclusive. Whole texts are searched. Equal
+    notices that follow each other directly are joined, up to the length of a long notice. A
     null or empty text has an empty array, and every row gives one row, repeated or not.
     Columns other than ``doc_id`` and ``text`` are not read.
     """

@@ -1,5 +1,6 @@
 import random
 import textwrap
+import time
 
 import pytest
 
@@ -32,12 +33,22 @@ def test_finds_what_comparing_every_run_finds():
     assert hits > 30
 
 
+@pytest.mark.parametrize("line", ["All rights reserved.", "License", "Released under the MIT License.", "-"])
+def test_many_equal_lines_take_time_in_step_with_their_number(line):
+    find, begin = notice_finder(), time.process_time()
+    notices = find("\n".join([line] * 100_000))
+    assert time.process_time() - begin < 30
+    assert bool(notices) == (len(line.split()) > 1)
+    assert all(a[1] <= b[0] for a, b in zip(notices, notices[1:]))
+
+
 def test_odd_rows(spark):
     texts = [None, "", "x " * 100_000, "Licensed under CC BY-NC 4.0.\nReleased under the MIT License."]
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts + texts[3:])],
                                "doc_id long, text string, notices int")
     got = {r.doc_id: [n.licence for n in r.notices] for r in find_licences(df).collect()}
     assert got == {0: [], 1: [], 2: [], 3: ["CC-BY-NC-4.0", "MIT"], 4: ["CC-BY-NC-4.0", "MIT"]}
+    assert find_licences(df.limit(0)).count() == 0
 
 
 GNU_HEADER = ("This program is free software; you can redistribute it and/or modify it under the terms of "
