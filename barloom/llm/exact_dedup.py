@@ -38,7 +38,7 @@ def open_index(spark: SparkSession, location: str, buckets: int | None = None) -
         buckets = stored["buckets"]
     else:
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.createDataFrame([(buckets,)], "buckets int").write.insertInto(f"{name}_layout")
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.insertInto(f"{name}_layout")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT, "
               f"group_size BIGINT) USING parquet CLUSTERED BY (digest) SORTED BY (digest) "
               f"INTO {buckets} BUCKETS LOCATION '{location}'")
