@@ -32,6 +32,22 @@ def test_equals_brute_force_over_several_tiles(spark, monkeypatch):
     assert [tuple(r)[:3] for r in got.orderBy("query_id", "rank").collect()] == want
 
 
+def test_tiles_meet_when_they_are_dealt_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TILE_CANDIDATES", 100)
+    monkeypatch.setattr(vector_search, "TILE_QUERIES", 20)
+    rng = np.random.default_rng(3)
+    vectors = {i: rng.normal(size=8).astype("f4") for i in range(600)}
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = nearest(spark.createDataFrame([(i, v.tolist(), 0) for i, v in vectors.items()], SCHEMA),
+                      F.col("vec_id") % 10 == 0, 5).orderBy("query_id", "rank").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert [tuple(r)[:3] for r in got] == plain_search(vectors, range(0, 600, 10), 5)
+
+
 def test_tile_keeps_the_best_of_real_numbers():
     rng = np.random.default_rng(2)
     c = rng.normal(size=(5000, 48)).astype("f4") * rng.lognormal(size=(5000, 1)).astype("f4")
