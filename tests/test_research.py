@@ -223,3 +223,22 @@ def test_strategy_performance_ends_on_the_equity_curves(spark, sf0001):
         assert got.loc[strat, "final_value"] == pytest.approx(v, rel=1e-12)
         assert got.loc[strat, "total_return"] == pytest.approx(v / 100000.0 - 1, rel=1e-9, abs=1e-12)
         assert got.loc[strat, "max_drawdown"] <= 1e-12
+
+
+def test_moments_and_frontier_in_blocks_match_numpy(spark, monkeypatch):
+    # Made-up returns of seven symbols; blocks of three make several on each side of the matrix.
+    monkeypatch.setattr(portfolio, "BLOCK_SYMBOLS", 3)
+    r = np.random.default_rng(4).normal(0.001, 0.01, (50, 7))
+    days = [dt.datetime(2024, 1, 1) + dt.timedelta(days=i) for i in range(50)]
+    rets = spark.createDataFrame([(f"S{s}", day, float(r[t, s]), t < 40) for t, day in enumerate(days) for s in range(7)],
+                                 "symbol string, date timestamp_ntz, ret double, is_train boolean")
+    moments = portfolio.return_moments(rets).cache()
+    got = moments.toPandas().pivot(index="a", columns="b", values="cov")
+    cov, mean = np.cov(r[:40].T), r[:40].mean(axis=0)
+    assert got.shape == (7, 7) and np.allclose(got.to_numpy(), cov, rtol=1e-9, atol=1e-15)
+
+    frontier = portfolio.portfolio_frontier(spark, moments, trials=30).toPandas().sort_values("trial")
+    w = portfolio.trial_weights(42, np.arange(30), 7)
+    assert frontier["trial"].tolist() == list(range(30))
+    assert np.allclose(frontier["bar_return"], w @ mean)
+    assert np.allclose(frontier["bar_volatility"], np.sqrt(np.einsum("ij,jk,ik->i", w, cov, w)))
