@@ -1,5 +1,6 @@
 import random
 
+from barloom.llm import shingle_join
 from barloom.llm.shingle_join import one_of_each_group, similar_groups
 
 SCHEMA = "doc_id long, text string, component_id string, stays int"
@@ -55,3 +56,24 @@ def test_one_document_of_each_group_stays_and_empty_tables_work(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {None, 1, 3, 4, 5, }
     assert similar_groups(docs.limit(0)).count() == 0
+
+
+def test_near_copies_are_linked_with_few_comparisons(spark, monkeypatch):
+    compared, compare = [], shingle_join.compare
+
+    def counted(pairs, sets, docs):
+        compared.append(pairs.distinct().count())
+        return compare(pairs, sets, docs)
+
+    monkeypatch.setattr(shingle_join, "compare", counted)
+    draw = random.Random(5)
+    words = [f"w{draw.randrange(10 ** 6)}" for _ in range(300)]
+    rows = []
+    for i in range(90):  # made-up words; each copy has some of its own
+        copy = words.copy()
+        for at in draw.sample(range(300), 3):
+            copy[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(compared) <= 2 * len(rows)
