@@ -1,6 +1,7 @@
 """Hand-worked cases on small frames built here."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import Row
 
@@ -64,6 +65,16 @@ def test_weekday_fill_forward_then_back(spark):
                                           (T(2024, 1, 9), 12.0)]
 
 
+def test_bars_are_dealt_out_by_symbol_and_nothing_else(spark):
+    fetches = spark.createDataFrame([], "symbol string, date timestamp_ntz, open double, high double, low double, "
+                                        "close double, volume double, _ingested_at timestamp")
+    closes = feat.close_dataset(silver.silver_bars(fetches), T(2024, 1, 2))
+    plan = closes._jdf.queryExecution().executedPlan().toString()
+    # Batch times are the small list of rejected batches.
+    assert set(re.findall(r"hashpartitioning\(([^)]*?), \d+\)", re.sub(r"#\d+", "", plan))) == {"symbol", "_ingested_at"}
+    assert "SortMergeJoin" not in plan
+
+
 def test_synthetic_run_counter(spark):
     df = spark.createDataFrame([Row(s="A", ds=T(2024, 1, 5), y=1.0, g=0),
                                 Row(s="A", ds=T(2024, 1, 10), y=2.0, g=4)])
