@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barloom.operators import events, portfolio, stats, strategies
+from barloom.operators import events, indicators, portfolio, stats, strategies
 from barloom.plans import research
 from compare import assert_frames_match
 
@@ -250,3 +250,19 @@ def test_equal_trials_tie_on_a_single_symbol(spark):
                                     "a string, b string, mean_a double, cov double, periods_per_year double")
     got = portfolio.portfolio_frontier(spark, moments, trials=200)
     assert got.select("sharpe").distinct().count() == 1
+
+
+def test_signals_are_stored_by_column_with_the_range_of_all_bars(spark, tmp_path):
+    days = [dt.datetime(2024, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    # Made-up prices that go up and down.
+    prices = [100.0 + 7 * (i % 5) - 3 * (i % 3) for i in range(60)]
+    bars = spark.createDataFrame(
+        [("A", day, p, p + 2, p - 2, p + 1, 1000.0 + i, days[-1]) for i, (day, p) in enumerate(zip(days, prices))],
+        "symbol string, date timestamp_ntz, open double, high double, low double, close double, volume double, "
+        "_ingested_at timestamp")
+    bars.write.parquet(f"{tmp_path}/bar_fetches.parquet")
+    frame = research.signal_frame(spark, str(tmp_path))
+    assert frame.inputFiles(), "readers of a few columns would read all of them"
+    ranges = {r.date: r.atr for r in indicators.true_range_atr(bars).collect()}
+    kept = {r.date: r.atr for r in frame.collect()}
+    assert set(kept) == set(days[49:]) and all(ranges[d] == atr for d, atr in kept.items())
