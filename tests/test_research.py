@@ -1,9 +1,11 @@
 """Gap research jobs against brute-force pandas versions of the same rules."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from barloom.operators import events, indicators, portfolio, stats, strategies
@@ -244,6 +246,24 @@ def test_moments_and_frontier_in_blocks_match_numpy(spark, monkeypatch):
     assert np.allclose(frontier["bar_volatility"], np.sqrt(np.einsum("ij,jk,ik->i", w, cov, w)))
 
 
+def test_a_part_of_the_covariance_holds_its_returns_once():
+    # Made-up returns of two blocks of symbols, which come in eight pieces.
+    r = np.random.default_rng(5).normal(0.0, 0.01, (160, 10000))
+
+    def pieces():
+        for at in range(0, 160, 20):
+            yield pa.record_batch({
+                "name": [f"S{s:03}" for s in range(at, at + 20)], "block": [s % 2 for s in range(20)],
+                "rets": pa.ListArray.from_arrays(np.arange(0, 200001, 10000, dtype="int32"), r[at:at + 20].ravel()),
+                "row": [0] * 20, "column": [1] * 20})
+
+    tracemalloc.start()
+    found = sum(len(part) for part in portfolio.block_covariances(pieces()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 2 * 80 * 80 and peak < 1.5 * r.nbytes
+
+
 def test_equal_trials_tie_on_a_single_symbol(spark):
     # Made-up moments: with one symbol every trial is the same portfolio.
     moments = spark.createDataFrame([("A", "A", 0.1217, 0.2706, 252.0)],
