@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.operators import events, indicators, portfolio, stats, strategies
 from barloom.plans import research
@@ -286,3 +287,19 @@ def test_signals_are_stored_by_column_with_the_range_of_all_bars(spark, tmp_path
     ranges = {r.date: r.atr for r in indicators.true_range_atr(bars).collect()}
     kept = {r.date: r.atr for r in frame.collect()}
     assert set(kept) == set(days[49:]) and all(ranges[d] == atr for d, atr in kept.items())
+
+
+def test_a_benchmark_of_known_size_makes_its_returns_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(symbol):
+        seen.add(1)
+        return True
+
+    # Made-up returns of two symbols at three times.
+    rets = spark.createDataFrame([(s, dt.datetime(2024, 1, d), 0.01 * d) for s in "AB" for d in (1, 2, 3)],
+                                 "symbol string, date timestamp_ntz, ret double")
+    counted = rets.where(F.udf(count, "boolean").asNondeterministic()("symbol"))
+    curve = portfolio.weighted_benchmark(counted, symbols=2).orderBy("date").collect()
+    assert [round(row.r, 12) for row in curve] == [0.01, 0.02, 0.03]
+    assert seen.value == 6
